@@ -80,18 +80,18 @@ def _nonempty(c: Column) -> Column:
 def ingest_customer() -> Column:
     """Customer: first non-empty of the record key, customer, cust and outVals[0].cust."""
     return F.coalesce(_nonempty(F.col("msg_key")), _nonempty(F.col("m.customer")), _nonempty(F.col("m.cust")),
-                      _nonempty(F.col("m.outVals")[0]["cust"]))
+                      _nonempty(F.get(F.col("m.outVals"), 0)["cust"]))
 
 
 def namespace_customer() -> Column:
     """Customer namespace: first of the same fields that is not a placeholder, else UNKNOWN_CUSTOMER."""
-    cands = [F.col("msg_key"), F.col("m.customer"), F.col("m.cust"), F.col("m.outVals")[0]["cust"]]
+    cands = [F.col("msg_key"), F.col("m.customer"), F.col("m.cust"), F.get(F.col("m.outVals"), 0)["cust"]]
     return F.coalesce(*[clean_id(c) for c in cands], F.lit("UNKNOWN_CUSTOMER"))
 
 
 def first_product() -> Column:
     """First prodList element whose stNo is non-empty after trimming (a struct, or null)."""
-    return F.filter(F.col("m.prodList"), lambda p: F.trim(p["stNo"]) != "")[0]
+    return F.get(F.filter(F.col("m.prodList"), lambda p: F.trim(p["stNo"]) != ""), 0)
 
 
 def list_size(c: Column) -> Column:
