@@ -6,4 +6,13 @@ per-job-operation results (rank correlations, resampled and lagged series, anoma
 profiles, models, batch and session assignment). Every job is a Spark DataFrame plan.
 """
 
-__all__ = ["session"]
+import sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Functions run by Python workers (grouped pandas steps) are shipped with the task, so the
+    # package need not be installed on executors.
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
