@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linepulse.operators.series import binned_mode, linear_weighted_mean, rolling_moments, trimmed_mean
 from linepulse.plans.series import ORDER, SERIES, _newest_first, _ordered_values, outputs
@@ -103,3 +104,72 @@ def anomaly_report_buckets(spark: SparkSession, base: str) -> DataFrame:
                  F.count(F.when(F.col("value") < F.col("lower"), 1)).alias("n_low"),
                  F.count(F.when((F.col("value") >= F.col("lower")) & (F.col("value") <= F.col("upper")), 1)).alias("n_normal"),
                  F.count(F.lit(1)).alias("n_total")))
+
+
+MODE_SCHEMA = T.StructType([
+    T.StructField("unique_code", T.StringType()), T.StructField("work_station_id", T.IntegerType()),
+    T.StructField("sensor", T.StringType()), T.StructField("measurement_date", T.TimestampType()),
+    T.StructField("value", T.DoubleType()), T.StructField("mode_value", T.DoubleType()),
+    T.StructField("sigma", T.DoubleType()), T.StructField("baseline", T.DoubleType()),
+    T.StructField("shifted", T.BooleanType())])
+
+
+def _mode_fold(pdf):
+    pdf = pdf.sort_values(["measurement_date", "unique_code"], kind="mergesort")
+    base, out_base, out_shift = None, [], []
+    for cand, sig in zip(pdf["mode_value"], pdf["sigma"]):
+        shifted = False
+        if base is None:
+            base = cand
+        elif abs(cand - base) > 2.0 * sig:
+            base, shifted = cand, True
+        out_base.append(base)
+        out_shift.append(shifted)
+    out = pdf[[f.name for f in MODE_SCHEMA.fields if f.name not in ("baseline", "shifted")]].copy()
+    out["baseline"] = out_base
+    out["shifted"] = out_shift
+    return out
+
+
+def running_mode_shift(spark: SparkSession, base: str, window: int = BASELINE_WINDOW) -> DataFrame:
+    """Running baseline mode per sensor: the binned mode of the last 50 readings is the candidate;
+    the baseline jumps to it when it leaves ±2σ (σ of the same 50 readings) of the current baseline."""
+    w = Window.partitionBy(*SERIES).orderBy(*ORDER).rowsBetween(-(window - 1), 0)
+    rows = (outputs(spark, base).withColumn("_vals", F.collect_list("value").over(w))
+            .withColumn("mode_value", binned_mode(F.col("_vals")))
+            .withColumn("sigma", F.stddev_pop("value").over(w)).drop("_vals"))
+    return rows.groupBy(*SERIES).applyInPandas(_mode_fold, MODE_SCHEMA)
+
+
+def multi_sensor_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
+    """Score per workstation time point: 1 when any sensor is outside its ±3σ band; otherwise from the
+    day's change of the workstation's rank-correlation matrices (distance > 1.5 gives 1, distance
+    ≥ 0.6 gives 1.2 × distance, else 0)."""
+    from linepulse.plans.correlation import matrix_change
+    env = sensor_envelope(spark, base).withColumn("_day", F.to_date("measurement_date"))
+    change = (matrix_change(spark, base).groupBy("work_station_id", F.col("snapshot_day").alias("_day"))
+              .agg(F.max("distance").alias("distance")))
+    d = F.col("distance")
+    score = (F.when(F.col("n_out") > 0, F.lit(1.0)).when(d > 1.5, F.lit(1.0)).when(d >= 0.6, F.lit(1.2) * d)
+             .otherwise(F.lit(0.0)))
+    return (env.join(change, ["work_station_id", "_day"], "left")
+            .select("work_station_id", "measurement_date", "n_out", "distance", score.alias("score")))
+
+
+def multivariate_anomaly_report(spark: SparkSession, base: str) -> DataFrame:
+    """Reconstruction anomaly scores rolled up per workstation sensor set and time bucket."""
+    from linepulse.operators.readings import is_production, sensor_name
+    from linepulse.plans.common import current
+    from linepulse.plans.models import reconstruction_anomaly
+    sets = (current(spark, base).filter(is_production() & F.col("equipment_type").isNotNull())
+            .select("work_station_id", sensor_name().alias("sensor")).filter(F.col("sensor").isNotNull())
+            .groupBy("work_station_id").agg(F.array_join(F.array_sort(F.collect_set("sensor")), "|").alias("sensor_set")))
+    rows = reconstruction_anomaly(spark, base).join(sets, "work_station_id")
+    t = F.col("measurement_date")
+    tagged = rows.withColumn("_g", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("granularity"), bucket_of(t, g).alias("bucket_start")) for g in GRANULARITIES])))
+    return (tagged.groupBy("work_station_id", "sensor_set", F.col("_g.granularity").alias("granularity"),
+                           F.col("_g.bucket_start").alias("bucket_start"))
+            .agg(F.avg("score").alias("avg_score"), F.max("score").alias("max_score"), F.min("score").alias("min_score"),
+                 F.avg("threshold").alias("avg_threshold"), F.count(F.when(F.col("flag"), 1)).alias("n_flagged"),
+                 F.count(F.lit(1)).alias("n_total")))
