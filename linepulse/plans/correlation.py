@@ -89,21 +89,26 @@ def frame_diagnostics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def matrix_change(spark: SparkSession, base: str) -> DataFrame:
-    """Frobenius distance between each day's cumulative matrix and the previous day's."""
+    """Frobenius distance between each day's cumulative matrix and the previous day's.
+
+    One row per (workstation, product, day with readings); null on the first day, when either day
+    has no matrix, or when the sensor sets differ.
+    """
     cells = ws_stock_cells(spark, base).withColumn("_day", F.to_date("measurement_date"))
     days = cells.select(*WS_STOCK, F.col("_day").alias("snapshot_day")).distinct()
     snap = (cells.join(days, WS_STOCK).filter(F.col("_day") <= F.col("snapshot_day")).drop("_day"))
     keys = [*WS_STOCK, "snapshot_day"]
     mats = spearman_matrix(snap, keys)
-    sets = (mats.groupBy(*keys).agg(F.array_sort(F.collect_set("sensor_a")).alias("_set")))
+    sets = mats.groupBy(*keys).agg(F.array_sort(F.collect_set("sensor_a")).alias("_set"))
     order = Window.partitionBy(*WS_STOCK).orderBy("snapshot_day")
-    sets = (sets.withColumn("_prev_day", F.lag("snapshot_day").over(order))
-            .withColumn("_prev_set", F.lag("_set").over(order)))
+    chain = (days.join(sets, keys, "left")
+             .withColumn("_prev_day", F.lag("snapshot_day").over(order))
+             .withColumn("_prev_set", F.lag("_set").over(order)))
     prev = mats.select(*WS_STOCK, F.col("snapshot_day").alias("_prev_day"), "sensor_a", "sensor_b",
                        F.col("rho").alias("_prev_rho"))
-    sq = (mats.join(sets.select(*keys, "_prev_day"), keys)
+    sq = (mats.join(chain.select(*keys, "_prev_day"), keys)
           .join(prev, [*WS_STOCK, "_prev_day", "sensor_a", "sensor_b"])
           .groupBy(*keys).agg(F.sqrt(F.sum(F.pow(F.col("rho") - F.col("_prev_rho"), 2))).alias("_d")))
-    same = F.col("_prev_set").isNotNull() & (F.col("_set") == F.col("_prev_set"))
-    return (sets.join(sq, keys, "left")
+    same = F.col("_set").isNotNull() & F.col("_prev_set").isNotNull() & (F.col("_set") == F.col("_prev_set"))
+    return (chain.join(sq, keys, "left")
             .select(*keys, F.when(same, F.col("_d")).alias("distance")))
