@@ -54,8 +54,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Add `m` (parsed message), `is_object` (value is a JSON object) and `plid_null`
     (the plId key is present with a JSON null)."""
     parsed = F.from_json(F.col("msg_value"), MESSAGE_SCHEMA, _JSON_OPTIONS)
+    # The one-element explode keeps the parse in its own plan node: filters on `m` then read the
+    # parsed struct instead of having the optimizer copy the JSON parse into every predicate.
     return (
-        records.withColumn("m", parsed)
+        records.select("*", F.explode(F.array(parsed)).alias("m"))
         .withColumn("is_object", F.col("m").isNotNull() & F.col("m._corrupt_record").isNull()
                     & F.ltrim(F.col("msg_value")).startswith("{"))
         .withColumn("plid_null", F.col("msg_value").rlike(r'"plId"\s*:\s*null'))
