@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.text import clean_id, clean_stock, clean_stock_or_none, safe_token, trimmed
+from linepulse.operators.newest import newest_per_group
 from linepulse.operators.readings import current_readings, reading_value, sensor_name
 from linepulse.plans.common import current, table
 
@@ -59,8 +60,8 @@ def snapshot_split_io(spark: SparkSession, base: str) -> DataFrame:
 def history_for_pid(spark: SparkSession, base: str, limit: int = 20_000) -> DataFrame:
     """Newest `limit` current readings of every job operation."""
     cur = current(spark, base).filter(F.col("job_order_operation_id").isNotNull())
-    order = Window.partitionBy("job_order_operation_id").orderBy(F.col("measurement_date").desc(), "unique_code")
-    return (cur.withColumn("pos", F.row_number().over(order).cast("int")).filter(F.col("pos") <= limit)
+    order = [F.col("measurement_date").desc(), F.col("unique_code")]
+    return (newest_per_group(cur, ["job_order_operation_id"], "measurement_date", order, limit)
             .select("job_order_operation_id", "pos", "unique_code", "measurement_date", "equipment_name",
                     "equipment_type", "counter_reading", "gen_read_val"))
 
@@ -68,9 +69,8 @@ def history_for_pid(spark: SparkSession, base: str, limit: int = 20_000) -> Data
 def history_for_ws(spark: SparkSession, base: str, limit: int = 20_000) -> DataFrame:
     """Newest `limit` current readings per workstation and product (missing product as 'NONE')."""
     cur = current(spark, base).withColumn("stock_no", clean_stock_or_none(F.col("produced_stock_no")))
-    order = Window.partitionBy("work_station_id", "stock_no").orderBy(F.col("measurement_date").desc(),
-                                                                     "unique_code")
-    return (cur.withColumn("pos", F.row_number().over(order).cast("int")).filter(F.col("pos") <= limit)
+    order = [F.col("measurement_date").desc(), F.col("unique_code")]
+    return (newest_per_group(cur, ["work_station_id", "stock_no"], "measurement_date", order, limit)
             .select("work_station_id", "stock_no", "pos", "unique_code", "measurement_date", "equipment_name",
                     "counter_reading", "gen_read_val"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.numbers import finite
 from linepulse.functions.text import clean_stock_or_none
+from linepulse.operators.newest import newest_per_group
 from linepulse.operators.readings import latest_cell_value, output_series, reading_value, sensor_name
 from linepulse.operators.series import (
     add_lags,
@@ -111,8 +112,8 @@ def rolling_std(spark: SparkSession, base: str, size: int = 5000) -> DataFrame:
 
 
 def _newest_first(df: DataFrame, limit: int) -> DataFrame:
-    w = Window.partitionBy(*SERIES).orderBy(F.col("measurement_date").desc(), F.col("unique_code").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= limit)
+    order = [F.col("measurement_date").desc(), F.col("unique_code").desc()]
+    return newest_per_group(df, SERIES, "measurement_date", order, limit, out="_rn")
 
 
 def _ordered_values(df: DataFrame) -> DataFrame:
