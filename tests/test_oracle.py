@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from linepulse.oracle import ORACLE_SQL
@@ -35,6 +37,8 @@ PLANS = {
     "model_registry_index": registry.model_registry_index,
     "best_model_lookup": registry.best_model_lookup,
     "skip_loaded_files": backload.skip_loaded_files,
+    "csv_backload": backload.csv_backload,
+    "csv_load_stats": backload.csv_load_stats,
     "workstation_profile": series.workstation_profile,
     "spearman_by_ws_stock": correlation.spearman_by_ws_stock,
     "fisher_mean_correlation": correlation.fisher_mean_correlation,
@@ -53,8 +57,10 @@ def test_every_statement_has_a_plan():
     assert set(ORACLE_SQL) <= set(PLANS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PLANS))
-def test_matches_sql(spark, sf001, name):
+def test_matches_sql(spark, folder, name):
     if name not in ORACLE_SQL:
         pytest.skip("no statement")
-    assert_same(PLANS[name](spark, sf001), duck(sf001), ORACLE_SQL[name])
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(PLANS[name](spark, base), duck(base), ORACLE_SQL[name])
