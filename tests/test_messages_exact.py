@@ -352,6 +352,34 @@ def expect_sessions(base, gap=900):
     return out
 
 
+def expect_segments(base):
+    groups = {}
+    for r in objects(base):
+        d = r["d"]
+        meas = out_times(d)
+        t = max(meas) if meas else event_time(d.get("crDt"))
+        ws = as_int(d.get("wsId"))
+        if ws is None or t is None:
+            continue
+        for strategy, field in (("REFNO", "refNo"), ("JOREF", "joRef"), ("JOOP", "joOpId")):
+            ident = clean(d.get(field))
+            if ident is not None:
+                groups.setdefault((customer(r, d), ws, strategy), []).append((utc(r["kafka_ts"]), *key(r), t, ident))
+    out = []
+    for (_, ws, strategy), v in groups.items():
+        v.sort(key=lambda x: x[:3])
+        segs = []
+        for *_, t, ident in v:
+            if segs and segs[-1][0] == ident:
+                segs[-1][1] += 1
+            else:
+                segs.append([ident, 1, t])
+        for no, (ident, n, start) in enumerate(segs, 1):
+            nxt = segs[no][2] if no < len(segs) else None
+            out.append((ws, strategy, no, ident, n, start, (nxt - start).total_seconds() if nxt else None))
+    return out
+
+
 def expect_gates(base, deny=(3,)):
     out = []
     for r in distinct(base):
@@ -378,6 +406,7 @@ CASES = {
     "id_coverage": (messages.id_coverage, expect_id_coverage),
     "session_assignment": (batching.session_assignment, expect_sessions),
     "message_gates": (messages.message_gates, expect_gates),
+    "id_segments": (batching.id_segments, expect_segments),
 }
 
 
