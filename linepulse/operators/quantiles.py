@@ -1,0 +1,63 @@
+"""Exact order statistics of a large column without gathering it in one place.
+
+`approxQuantile` returns values whose rank is within `rel_err * n` of the asked rank. Two such
+values bracket the wanted ranks for certain; the rows below the bracket are counted, and only the
+distinct values inside it (about `4 * rel_err * n` rows, with their multiplicities) reach the
+driver, where the exact ranks are read off. The result equals sorting the whole column.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def order_statistics(df: DataFrame, col: str, ranks: list[int], rel_err: float = 1e-4) -> list[float]:
+    """Values at the given 0-based ranks of the non-null `col` (ascending)."""
+    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [math.nan for _ in ranks]
+    lo_p = max(0.0, min(ranks) / max(n - 1, 1) - 2 * rel_err)
+    hi_p = min(1.0, max(ranks) / max(n - 1, 1) + 2 * rel_err)
+    lo, hi = values.approxQuantile("_v", [lo_p, hi_p], rel_err)
+    if lo_p == 0.0:
+        lo = values.agg(F.min("_v")).first()[0]
+    if hi_p == 1.0:
+        hi = values.agg(F.max("_v")).first()[0]
+    below, inside = _bracket(values, lo, hi)
+    if not below <= min(ranks) < max(ranks) + 1 <= below + sum(r["count"] for r in inside):
+        # Only possible when the column is so short that rel_err * n is below one row.
+        lo, hi = values.agg(F.min("_v"), F.max("_v")).first()
+        below, inside = _bracket(values, lo, hi)
+    out = []
+    for r in ranks:
+        seen = below
+        found = math.nan
+        for row in inside:
+            if r < seen + row["count"]:
+                found = row["_v"]
+                break
+            seen += row["count"]
+        out.append(found)
+    return out
+
+
+def _bracket(values: DataFrame, lo: float, hi: float):
+    below = values.filter(F.col("_v") < lo).count()
+    inside = (values.filter((F.col("_v") >= lo) & (F.col("_v") <= hi))
+              .groupBy("_v").count().orderBy("_v").collect())
+    return below, inside
+
+
+def percentile_linear(df: DataFrame, col: str, q: float, rel_err: float = 1e-4) -> float:
+    """Exact `q` quantile with linear interpolation between neighbouring ranks (numpy's default)."""
+    n = df.filter(F.col(col).isNotNull()).count()
+    if n == 0:
+        return math.nan
+    h = q * (n - 1)
+    lo, hi = math.floor(h), math.ceil(h)
+    a, b = order_statistics(df, col, [lo, hi], rel_err)
+    return a + (h - lo) * (b - a)
