@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("max_before", "sum_upto", "last_upto", "previous")
+KINDS = ("max_before", "sum_upto", "last_upto", "previous", "previous_any")
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class Scan:
     sum_upto    sum of the values up to and including the row (0 while all are null)
     last_upto   newest non-null value up to and including the row
     previous    value of the row before (the values must be non-null)
+    previous_any  value of the row before, null or not
     """
 
     out: str
@@ -44,6 +45,8 @@ def _chunk_summary(scan: Scan, order: list[str]) -> Column:
         return F.max(v)
     if scan.kind == "sum_upto":
         return F.sum(v)
+    if scan.kind == "previous_any":
+        return F.max_by(F.struct(v.alias("v")), F.struct(*order))
     return F.max_by(v, F.when(v.isNotNull(), F.struct(*order)))
 
 
@@ -55,6 +58,8 @@ def _carried(scan: Scan, summary: str, before: Window, prior: Window) -> Column:
         return F.coalesce(F.sum(s).over(before), F.lit(0))
     if scan.kind == "last_upto":
         return F.last(s, ignorenulls=True).over(before)
+    if scan.kind == "previous_any":
+        return F.lag(s).over(prior)["v"]
     return F.lag(s).over(prior)
 
 
@@ -66,6 +71,8 @@ def _finish(scan: Scan, carry: str, local: Window) -> Column:
         return c + F.coalesce(F.sum(v).over(local.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
     if scan.kind == "last_upto":
         return F.coalesce(F.last(v, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, 0)), c)
+    if scan.kind == "previous_any":
+        return F.when(F.row_number().over(local) == 1, c).otherwise(F.lag(v).over(local))
     return F.coalesce(F.lag(v).over(local), c)
 
 
