@@ -27,7 +27,14 @@ def positions(df: DataFrame, keys: list[str], order: list[str], out: str = "pos"
     if with_size:
         offsets = offsets.withColumn("_n", F.sum("_cn").over(whole))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    return (tagged.withColumn("_local", F.row_number().over(local))
-            .join(offsets.drop("_cn"), [*keys, "_chunk"])
+    # Null-safe on the keys: rows whose key is null form their own group, as in a window.
+    offsets = offsets.drop("_cn").select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                                         F.col("_chunk").alias("_kc"), *([F.col("_n")] if with_size else []),
+                                         "_off")
+    numbered = tagged.withColumn("_local", F.row_number().over(local))
+    match = numbered["_chunk"].eqNullSafe(F.col("_kc"))
+    for i, k in enumerate(keys):
+        match = match & numbered[k].eqNullSafe(F.col(f"_key{i}"))
+    return (numbered.join(offsets, match)
             .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-            .drop("_chunk", "_local", "_off"))
+            .drop("_chunk", "_local", "_off", "_kc", *[f"_key{i}" for i in range(len(keys))]))

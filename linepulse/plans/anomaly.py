@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
 from linepulse.operators.series import binned_mode, linear_weighted_mean, rolling_moments, trimmed_mean
 from linepulse.plans.series import ORDER, SERIES, _newest_first, _ordered_values, outputs
 
@@ -27,9 +28,12 @@ def _band(baseline: Column) -> tuple[Column, Column]:
     return baseline - half, baseline + half
 
 
-def _baseline_rows(spark: SparkSession, base: str, window: int = BASELINE_WINDOW) -> DataFrame:
-    w = Window.partitionBy(*SERIES).orderBy(*ORDER).rowsBetween(-window, -1)
-    df = outputs(spark, base).withColumn("_prev", F.collect_list("value").over(w)).filter(F.size("_prev") > 0)
+def _baseline_rows(spark: SparkSession, base: str, window: int = BASELINE_WINDOW,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+    blocked = halo_blocks(outputs(spark, base), SERIES, ORDER, halo=window, block_rows=block_rows)
+    w = Window.partitionBy(*SERIES, "_block").orderBy(*ORDER).rowsBetween(-window, -1)
+    df = (blocked.withColumn("_prev", F.collect_list("value").over(w)).filter(~F.col("_halo"))
+          .drop("_block", "_halo").filter(F.size("_prev") > 0))
     same = F.array_min("_prev") == F.array_max("_prev")
     baseline = F.when(same, F.array_min("_prev")).otherwise(trimmed_mean(F.col("_prev")))
     df = df.withColumn("baseline", baseline)
@@ -38,9 +42,10 @@ def _baseline_rows(spark: SparkSession, base: str, window: int = BASELINE_WINDOW
             .withColumn("anomaly", ((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).cast("int")))
 
 
-def baseline_band_anomaly(spark: SparkSession, base: str) -> DataFrame:
-    """Readings outside ±5 % of the trimmed-mean baseline of the previous 50 readings."""
-    return _baseline_rows(spark, base).select("unique_code", *SERIES, "measurement_date", "value", "baseline",
+def baseline_band_anomaly(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Readings outside ±5 % of the trimmed-mean baseline of the previous 50 readings (windows run per
+    block of consecutive readings with a 50-row halo, so a long series is not sorted in one task)."""
+    return _baseline_rows(spark, base, block_rows=block_rows).select("unique_code", *SERIES, "measurement_date", "value", "baseline",
                                               "lower", "upper", "anomaly")
 
 

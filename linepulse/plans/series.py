@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.numbers import finite
 from linepulse.functions.text import clean_stock_or_none
+from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
 from linepulse.operators.newest import newest_per_group
 from linepulse.operators.readings import latest_cell_value, output_series, reading_value, sensor_name
 from linepulse.operators.series import (
@@ -93,10 +94,14 @@ def fill_both_ways(spark: SparkSession, base: str) -> DataFrame:
     return grid.select(*PID, "measurement_date", "sensor", value.alias("value"))
 
 
-def sliding_sequences(spark: SparkSession, base: str, steps: int = 20) -> DataFrame:
-    """For each (pid, sensor, time) the values of the `steps` time points ending there."""
-    w = Window.partitionBy(*PID, "sensor").orderBy("measurement_date").rowsBetween(-(steps - 1), 0)
-    seq = fill_both_ways(spark, base).withColumn("window_values", F.collect_list("value").over(w))
+def sliding_sequences(spark: SparkSession, base: str, steps: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For each (pid, sensor, time) the values of the `steps` time points ending there (windows per
+    block of consecutive time points with a `steps - 1` halo)."""
+    keys = [*PID, "sensor"]
+    blocked = halo_blocks(fill_both_ways(spark, base), keys, ["measurement_date"], halo=steps - 1,
+                          block_rows=block_rows)
+    w = Window.partitionBy(*keys, "_block").orderBy("measurement_date").rowsBetween(-(steps - 1), 0)
+    seq = blocked.withColumn("window_values", F.collect_list("value").over(w)).filter(~F.col("_halo"))
     return (seq.filter(F.size("window_values") == steps)
             .select(*PID, "sensor", "measurement_date", "window_values"))
 

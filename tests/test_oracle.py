@@ -64,3 +64,8 @@ def test_matches_sql(spark, folder, name):
         pytest.skip("no statement")
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(PLANS[name](spark, base), duck(base), ORACLE_SQL[name])
+
+
+def test_baseline_band_in_small_blocks_matches_sql(spark, sf001):
+    assert_same(anomaly.baseline_band_anomaly(spark, sf001, block_rows=120), duck(sf001),
+                ORACLE_SQL["baseline_band_anomaly"])

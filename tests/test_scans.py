@@ -41,3 +41,18 @@ def test_running_matches_whole_group_windows(spark):
     a = sorted(map(str, got.select(*cols).collect()))
     b = sorted(map(str, want.select(*cols).collect()))
     assert a == b
+
+
+def test_halo_blocks_match_whole_series_window(spark):
+    from linepulse.operators.blocks import halo_blocks
+
+    df = spark.createDataFrame(_rows(), "g string, t timestamp, seq int, v double, tag string")
+    order = ["t", "seq"]
+    whole = Window.partitionBy("g").orderBy(*order).rowsBetween(-5, -1)
+    want = df.withColumn("prev", F.collect_list("v").over(whole))
+    blocked = halo_blocks(df, ["g"], order, halo=5, block_rows=11)
+    local = Window.partitionBy("g", "_block").orderBy(*order).rowsBetween(-5, -1)
+    got = (blocked.withColumn("prev", F.collect_list("v").over(local)).filter(~F.col("_halo"))
+           .drop("_block", "_halo"))
+    cols = ["g", "t", "seq", "v", "tag", "prev"]
+    assert sorted(map(str, got.select(*cols).collect())) == sorted(map(str, want.select(*cols).collect()))
