@@ -20,8 +20,9 @@ BLOCK_ROWS = 1_000_000
 
 
 def halo_blocks(df: DataFrame, keys: list[str], order: list[str], halo: int, block_rows: int = BLOCK_ROWS,
-                chunk: Column | None = None) -> DataFrame:
-    """`df` with `_block` and `_halo`; partition windows by (*keys, '_block') and keep `~_halo` rows.
+                chunk: Column | None = None, keep_position: bool = False) -> DataFrame:
+    """`df` with `_block` and `_halo` (and `_pos`, the 1-based position in the series, when
+    `keep_position`); partition windows by (*keys, '_block') and keep `~_halo` rows.
 
     `order` must make rows unique within a series; `halo` is the longest look-back in rows."""
     if halo >= block_rows:
@@ -34,4 +35,5 @@ def halo_blocks(df: DataFrame, keys: list[str], order: list[str], halo: int, blo
     tail = F.pmod(idx, F.lit(block_rows)) >= F.lit(block_rows - halo)
     entries = F.when(tail, F.array(own, copy)).otherwise(F.array(own))
     return (pos.select("*", F.explode(entries).alias("_e"))
-            .select(*df.columns, F.col("_e.b").alias("_block"), F.col("_e.h").alias("_halo")))
+            .select(*df.columns, *(["_pos"] if keep_position else []), F.col("_e.b").alias("_block"),
+                    F.col("_e.h").alias("_halo")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
+
 
 def bucket_index(ts: Column, step_sec: int) -> Column:
     """Index of the fixed bucket of `step_sec` seconds that holds `ts` (floored from the epoch)."""
@@ -55,15 +57,21 @@ def add_lags(df: DataFrame, keys: list[str], order: str, value: str, lags: int,
 
 
 def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str, size: int,
-                    include_current: bool) -> DataFrame:
+                    include_current: bool, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Count, mean and population standard deviation over the `size` rows ending at the current
-    row (or just before it). Values are shifted by the series' first value before summing, which
-    keeps the running sums well conditioned."""
-    run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    row (or just before it).
+
+    The series is cut into blocks of consecutive rows with a `size`-row halo (`operators.blocks`), so
+    no sort holds more than one block. Inside a block the sums are running sums, shifted by the
+    block's first value to keep them well conditioned, and a window sum is the difference of two
+    running sums `size` rows apart (O(1) per row)."""
+    blocked = halo_blocks(df, keys, order, halo=size, block_rows=block_rows, keep_position=True)
+    part = [*keys, "_block"]
+    run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*part).orderBy(*order)
     shift = F.first(F.col(value)).over(run)
     d = F.col(value) - F.col("_shift")
-    df = (df.withColumn("_shift", shift).withColumn("_i", F.row_number().over(w))
+    df = (blocked.withColumn("_shift", shift).withColumnRenamed("_pos", "_i")
           .withColumn("_s1", F.sum(d).over(run)).withColumn("_s2", F.sum(d * d).over(run)))
     if not include_current:
         df = df.withColumn("_s1", F.col("_s1") - d).withColumn("_s2", F.col("_s2") - d * d)
@@ -76,7 +84,8 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
     return (df.withColumn("_n", n)
             .withColumn("_mean", F.when(F.col("_n") > 0, mean_d + F.col("_shift")))
             .withColumn("_std", F.when(F.col("_n") > 0, F.sqrt(var)))
-            .drop("_s1", "_s2", "_shift"))
+            .filter(~F.col("_halo"))
+            .drop("_s1", "_s2", "_shift", "_block", "_halo"))
 
 
 def trimmed_mean(values: Column, share: float = 0.2) -> Column:

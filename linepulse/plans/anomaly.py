@@ -49,8 +49,9 @@ def baseline_band_anomaly(spark: SparkSession, base: str, block_rows: int = BLOC
                                               "lower", "upper", "anomaly")
 
 
-def _sigma_rows(spark: SparkSession, base: str, window: int = SIGMA_WINDOW) -> DataFrame:
-    m = rolling_moments(outputs(spark, base), SERIES, ORDER, "value", window, include_current=False)
+def _sigma_rows(spark: SparkSession, base: str, window: int = SIGMA_WINDOW, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    m = rolling_moments(outputs(spark, base), SERIES, ORDER, "value", window, include_current=False,
+                        block_rows=block_rows)
     m = m.filter(F.col("_n") > 0)
     sigma = F.when(F.col("_n") <= 10, F.lit(0.1)).otherwise(F.greatest(F.col("_std"), F.lit(0.1)))
     m = m.withColumn("mean", F.col("_mean")).withColumn("sigma", sigma)
@@ -61,9 +62,9 @@ def _sigma_rows(spark: SparkSession, base: str, window: int = SIGMA_WINDOW) -> D
     return m.withColumn("anomaly", ((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).cast("int"))
 
 
-def sigma_band_anomaly(spark: SparkSession, base: str) -> DataFrame:
+def sigma_band_anomaly(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Readings outside mean ± 3σ of up to 5000 earlier readings of the sensor."""
-    return _sigma_rows(spark, base).select("unique_code", *SERIES, "measurement_date", "value", "mean", "sigma",
+    return _sigma_rows(spark, base, block_rows=block_rows).select("unique_code", *SERIES, "measurement_date", "value", "mean", "sigma",
                                            "lower", "upper", "anomaly")
 
 

@@ -109,9 +109,10 @@ def sliding_sequences(spark: SparkSession, base: str, steps: int = 20, block_row
 ORDER = ["measurement_date", "unique_code"]
 
 
-def rolling_std(spark: SparkSession, base: str, size: int = 5000) -> DataFrame:
+def rolling_std(spark: SparkSession, base: str, size: int = 5000, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Population standard deviation of the last `size` readings (0.1 with 10 or fewer)."""
-    m = rolling_moments(outputs(spark, base), SERIES, ORDER, "value", size, include_current=True)
+    m = rolling_moments(outputs(spark, base), SERIES, ORDER, "value", size, include_current=True,
+                        block_rows=block_rows)
     return m.select("unique_code", *SERIES, F.col("_n").cast("int").alias("n"),
                     F.when(F.col("_n") <= 10, F.lit(0.1)).otherwise(F.col("_std")).alias("std"))
 

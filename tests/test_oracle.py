@@ -69,3 +69,14 @@ def test_matches_sql(spark, folder, name):
 def test_baseline_band_in_small_blocks_matches_sql(spark, sf001):
     assert_same(anomaly.baseline_band_anomaly(spark, sf001, block_rows=120), duck(sf001),
                 ORACLE_SQL["baseline_band_anomaly"])
+
+
+def test_rolling_windows_in_small_blocks_match_one_block(spark, sf001):
+    from tests.compare import rows
+
+    # 30-row windows in 50-row blocks: every series longer than a block runs through the halo copies
+    small = series.rolling_std(spark, sf001, size=30, block_rows=50).toPandas()
+    whole = series.rolling_std(spark, sf001, size=30).toPandas()
+    cols = list(whole.columns)
+    assert len(small) == len(whole)
+    assert rows(small, cols, 6) == rows(whole, cols, 6)
