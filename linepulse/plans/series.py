@@ -136,17 +136,32 @@ def lowess_last_value(spark: SparkSession, base: str, window: int = 300, frac: f
                        lowess_at_last(F.col("ys"), frac).alias("smoothed"))
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` with null-safe equality (a null sensor name is a series of its own)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def trailing_run_length(spark: SparkSession, base: str) -> DataFrame:
-    """Number of final readings equal to the last value."""
-    w = Window.partitionBy(*SERIES).orderBy(F.col("measurement_date").desc(), F.col("unique_code").desc())
-    df = (outputs(spark, base).withColumn("_rn", F.row_number().over(w))
-          .withColumn("_last", F.first("value").over(w)))
-    return (df.groupBy(*SERIES)
-            .agg(F.first(F.when(F.col("_rn") == 1, F.col("value")), ignorenulls=True).alias("last_value"),
-                 F.min(F.when(F.col("value") != F.col("_last"), F.col("_rn"))).alias("_diff"),
-                 F.count(F.lit(1)).alias("n"))
-            .select(*SERIES, "last_value", F.coalesce(F.col("_diff") - 1, F.col("n")).cast("long").alias("run_length"),
-                    "n"))
+    """Number of final readings equal to the last value.
+
+    Aggregations and key joins only, no series sort: the last value per series, then the newest
+    reading that differs from it, then the count of readings after that one (the whole series when
+    none differs)."""
+    rows = outputs(spark, base).select(*SERIES, "value", F.struct("measurement_date", "unique_code").alias("_o"))
+    last = rows.groupBy(*SERIES).agg(F.max_by("value", "_o").alias("last_value"), F.count(F.lit(1)).alias("n"))
+    breaks = (_join_on_keys(rows, last.select(*SERIES, "last_value"), SERIES)
+              .filter(F.col("value") != F.col("last_value"))
+              .groupBy(*SERIES).agg(F.max("_o").alias("_break")))
+    after = (_join_on_keys(rows, breaks, SERIES).filter(F.col("_o") > F.col("_break"))
+             .groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_after")))
+    out = _join_on_keys(_join_on_keys(last, breaks, SERIES, "left"), after, SERIES, "left")
+    run = F.when(F.col("_break").isNotNull(), F.coalesce(F.col("_after"), F.lit(0))).otherwise(F.col("n"))
+    return out.select(*SERIES, "last_value", run.cast("long").alias("run_length"), "n")
 
 
 def _predictions(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
