@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("max_before", "sum_upto", "last_upto", "previous", "previous_any")
+KINDS = ("max_before", "sum_upto", "last_upto", "first_from", "previous", "previous_any")
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Scan:
     max_before  largest value of the earlier rows (null for the first row)
     sum_upto    sum of the values up to and including the row (0 while all are null)
     last_upto   newest non-null value up to and including the row
+    first_from  oldest non-null value from the row on (the row included)
     previous    value of the row before (the values must be non-null)
     previous_any  value of the row before, null or not
     """
@@ -47,11 +48,16 @@ def _chunk_summary(scan: Scan, order: list[str]) -> Column:
         return F.sum(v)
     if scan.kind == "previous_any":
         return F.max_by(F.struct(v.alias("v")), F.struct(*order))
+    if scan.kind == "first_from":
+        return F.min_by(v, F.when(v.isNotNull(), F.struct(*order)))
     return F.max_by(v, F.when(v.isNotNull(), F.struct(*order)))
 
 
 def _carried(scan: Scan, summary: str, before: Window, prior: Window) -> Column:
     s = F.col(summary)
+    if scan.kind == "first_from":
+        after = prior.rowsBetween(1, Window.unboundedFollowing)
+        return F.first(s, ignorenulls=True).over(after)
     if scan.kind == "max_before":
         return F.max(s).over(before)
     if scan.kind == "sum_upto":
@@ -71,6 +77,8 @@ def _finish(scan: Scan, carry: str, local: Window) -> Column:
         return c + F.coalesce(F.sum(v).over(local.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
     if scan.kind == "last_upto":
         return F.coalesce(F.last(v, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, 0)), c)
+    if scan.kind == "first_from":
+        return F.coalesce(F.first(v, ignorenulls=True).over(local.rowsBetween(0, Window.unboundedFollowing)), c)
     if scan.kind == "previous_any":
         return F.when(F.row_number().over(local) == 1, c).otherwise(F.lag(v).over(local))
     return F.coalesce(F.lag(v).over(local), c)

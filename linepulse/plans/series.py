@@ -10,6 +10,7 @@ from linepulse.functions.numbers import finite
 from linepulse.functions.text import clean_stock_or_none
 from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
 from linepulse.operators.newest import newest_per_group
+from linepulse.operators.scans import Scan, running
 from linepulse.operators.readings import latest_cell_value, output_series, reading_value, sensor_name
 from linepulse.operators.series import (
     add_lags,
@@ -20,6 +21,7 @@ from linepulse.operators.series import (
     rolling_moments,
 )
 from linepulse.plans.common import current
+from linepulse.session import materialize
 
 SERIES = ["work_station_id", "sensor"]
 PID = ["job_order_operation_id"]
@@ -81,17 +83,25 @@ def _pid_cells(spark: SparkSession, base: str) -> DataFrame:
     return latest_cell_value(cells, [*PID, "measurement_date", "sensor"])
 
 
+def fill_forward_backward(grid: DataFrame, keys: list[str], time: str = "measurement_date",
+                          value: str = "value") -> DataFrame:
+    """`value` filled per `keys` in time order: own value, else the last earlier one, else the first
+    later one, else 0. Both fills are one two-level scan over the stored grid (`operators.scans`), so
+    a long series is not sorted in one task."""
+    stored = materialize(grid)
+    scanned = running(stored, keys, [time], [Scan("_fwd", "last_upto", value), Scan("_bwd", "first_from", value)])
+    return (scanned.withColumn(value, F.coalesce(F.col(value), F.col("_fwd"), F.col("_bwd"), F.lit(0.0)))
+            .drop("_fwd", "_bwd"))
+
+
 def fill_both_ways(spark: SparkSession, base: str) -> DataFrame:
     """Every (pid, time, sensor): own value, else forward fill, else backward fill, else 0."""
     cells = _pid_cells(spark, base)
     times = cells.select(*PID, "measurement_date").distinct()
     sensors = cells.select(*PID, "sensor").distinct()
     grid = times.join(sensors, PID).join(cells, [*PID, "measurement_date", "sensor"], "left")
-    back = Window.partitionBy(*PID, "sensor").orderBy("measurement_date").rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy(*PID, "sensor").orderBy("measurement_date").rowsBetween(0, Window.unboundedFollowing)
-    value = F.coalesce(F.col("value"), F.last("value", ignorenulls=True).over(back),
-                       F.first("value", ignorenulls=True).over(ahead), F.lit(0.0))
-    return grid.select(*PID, "measurement_date", "sensor", value.alias("value"))
+    filled = fill_forward_backward(grid.select(*PID, "measurement_date", "sensor", "value"), [*PID, "sensor"])
+    return filled.select(*PID, "measurement_date", "sensor", "value")
 
 
 def sliding_sequences(spark: SparkSession, base: str, steps: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:

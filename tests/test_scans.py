@@ -29,15 +29,17 @@ def test_running_matches_whole_group_windows(spark):
     df = spark.createDataFrame(_rows(), "g string, t timestamp, seq int, v double, tag string")
     order = ["t", "seq"]
     got = running(df, ["g"], order, [Scan("mx", "max_before", "v"), Scan("sm", "sum_upto", "v"),
-                                     Scan("lst", "last_upto", "v"), Scan("prev", "previous", "tag")])
+                                     Scan("lst", "last_upto", "v"), Scan("prev", "previous", "tag"),
+                                     Scan("nxt", "first_from", "v")])
     w = Window.partitionBy("g").orderBy(*order)
     want = df.select(
         "g", "t", "seq", "v", "tag",
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("mx"),
         F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0)).alias("sm"),
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("lst"),
-        F.lag("tag").over(w).alias("prev"))
-    cols = ["g", "t", "seq", "v", "tag", "mx", "sm", "lst", "prev"]
+        F.lag("tag").over(w).alias("prev"),
+        F.first("v", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("nxt"))
+    cols = ["g", "t", "seq", "v", "tag", "mx", "sm", "lst", "prev", "nxt"]
     a = sorted(map(str, got.select(*cols).collect()))
     b = sorted(map(str, want.select(*cols).collect()))
     assert a == b
