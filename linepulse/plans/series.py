@@ -94,6 +94,13 @@ def fill_forward_backward(grid: DataFrame, keys: list[str], time: str = "measure
             .drop("_fwd", "_bwd"))
 
 
+def fill_forward(grid: DataFrame, keys: list[str], time: str = "measurement_date", value: str = "value") -> DataFrame:
+    """`value` filled per `keys` in time order with the last earlier non-null one (leading nulls stay),
+    as a two-level scan over the stored grid."""
+    scanned = running(materialize(grid), keys, [time], [Scan("_fwd", "last_upto", value)])
+    return scanned.withColumn(value, F.col("_fwd")).drop("_fwd")
+
+
 def fill_both_ways(spark: SparkSession, base: str) -> DataFrame:
     """Every (pid, time, sensor): own value, else forward fill, else backward fill, else 0."""
     cells = _pid_cells(spark, base)
