@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
+from linepulse.operators.folds import fold_in_order
 from linepulse.operators.series import binned_mode, linear_weighted_mean, rolling_moments, trimmed_mean
 from linepulse.plans.series import ORDER, SERIES, _newest_first, _ordered_values, outputs
 
@@ -120,9 +121,10 @@ MODE_SCHEMA = T.StructType([
     T.StructField("shifted", T.BooleanType())])
 
 
-def _mode_fold(pdf):
+def _mode_fold(pdf, base=None):
+    """Rows of one series in order, with the baseline carried in from the rows before them."""
     pdf = pdf.sort_values(["measurement_date", "unique_code"], kind="mergesort")
-    base, out_base, out_shift = None, [], []
+    out_base, out_shift = [], []
     for cand, sig in zip(pdf["mode_value"], pdf["sigma"]):
         shifted = False
         if base is None:
@@ -134,17 +136,19 @@ def _mode_fold(pdf):
     out = pdf[[f.name for f in MODE_SCHEMA.fields if f.name not in ("baseline", "shifted")]].copy()
     out["baseline"] = out_base
     out["shifted"] = out_shift
-    return out
+    return out, base
 
 
 def running_mode_shift(spark: SparkSession, base: str, window: int = BASELINE_WINDOW) -> DataFrame:
     """Running baseline mode per sensor: the binned mode of the last 50 readings is the candidate;
     the baseline jumps to it when it leaves ±2σ (σ of the same 50 readings) of the current baseline."""
-    w = Window.partitionBy(*SERIES).orderBy(*ORDER).rowsBetween(-(window - 1), 0)
-    rows = (outputs(spark, base).withColumn("_vals", F.collect_list("value").over(w))
+    blocked = halo_blocks(outputs(spark, base), SERIES, ORDER, halo=window - 1)
+    w = Window.partitionBy(*SERIES, "_block").orderBy(*ORDER).rowsBetween(-(window - 1), 0)
+    rows = (blocked.withColumn("_vals", F.collect_list("value").over(w))
             .withColumn("mode_value", binned_mode(F.col("_vals")))
-            .withColumn("sigma", F.stddev_pop("value").over(w)).drop("_vals"))
-    return rows.groupBy(*SERIES).applyInPandas(_mode_fold, MODE_SCHEMA)
+            .withColumn("sigma", F.stddev_pop("value").over(w)).filter(~F.col("_halo"))
+            .drop("_vals", "_block", "_halo"))
+    return fold_in_order(rows, SERIES, ORDER, _mode_fold, MODE_SCHEMA)
 
 
 def multi_sensor_anomaly_score(spark: SparkSession, base: str) -> DataFrame:

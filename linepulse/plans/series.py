@@ -64,10 +64,12 @@ def lag_features(spark: SparkSession, base: str) -> DataFrame:
 
 def auto_fill_limit(spark: SparkSession, base: str, step_sec: int = 60, n_lags: int = N_LAGS) -> DataFrame:
     """Median gap between distinct reading times, the automatic fill limit and the maximum gap."""
-    times = outputs(spark, base).select(*SERIES, "measurement_date").distinct()
-    w = Window.partitionBy(*SERIES).orderBy("measurement_date")
+    times = halo_blocks(outputs(spark, base).select(*SERIES, "measurement_date").distinct(), SERIES,
+                        ["measurement_date"], halo=1)
+    w = Window.partitionBy(*SERIES, "_block").orderBy("measurement_date")
     gaps = times.withColumn(
-        "gap", (F.unix_micros("measurement_date") - F.unix_micros(F.lag("measurement_date").over(w))) / 1e6)
+        "gap", (F.unix_micros("measurement_date") - F.unix_micros(F.lag("measurement_date").over(w))) / 1e6
+    ).filter(~F.col("_halo"))
     med = gaps.groupBy(*SERIES).agg(F.median("gap").alias("median_gap_sec"))
     limit = F.least(F.lit(600), F.greatest(F.lit(n_lags + 1), F.bround(F.col("median_gap_sec") / step_sec)))
     max_gap = F.least(F.lit(86400.0), F.greatest(F.lit(3600.0), F.col("median_gap_sec") * 6))
