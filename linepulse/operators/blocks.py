@@ -20,20 +20,40 @@ BLOCK_ROWS = 1_000_000
 
 
 def halo_blocks(df: DataFrame, keys: list[str], order: list[str], halo: int, block_rows: int = BLOCK_ROWS,
-                chunk: Column | None = None, keep_position: bool = False) -> DataFrame:
-    """`df` with `_block` and `_halo` (and `_pos`, the 1-based position in the series, when
-    `keep_position`); partition windows by (*keys, '_block') and keep `~_halo` rows.
+                chunk: Column | None = None) -> DataFrame:
+    """`df` with `_block` and `_halo`; partition windows by (*keys, '_block') and keep `~_halo` rows.
 
-    `order` must make rows unique within a series; `halo` is the longest look-back in rows."""
+    `order` must make rows unique within a series; `halo` is the longest look-back in rows. Series of
+    at most `block_rows` rows (one count per series decides) are one block without halo and need no
+    positions; only longer series are numbered and cut. A row's 1-based position in its series is
+    `block_position(...)` inside the (series, block) window."""
     if halo >= block_rows:
         raise ValueError("the look-back must be shorter than a block")
-    pos = positions(df, keys, order, out="_pos", chunk=chunk, with_size=False)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    renamed = sizes.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], "_size")
+    match = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(F.col(f"_sk{i}"))
+        match = c if match is None else match & c
+    sized = (df.join(renamed, match) if match is not None else df.crossJoin(renamed)).drop(
+        *[f"_sk{i}" for i in range(len(keys))])
+    short = (sized.filter(F.col("_size") <= block_rows)
+             .select(*df.columns, F.lit(0).cast("long").alias("_block"), F.lit(False).alias("_halo")))
+    long = sized.filter(F.col("_size") > block_rows).drop("_size")
+    pos = positions(long, keys, order, out="_pos", chunk=chunk, with_size=False)
     idx = F.col("_pos") - F.lit(1)
     block = F.floor(idx / F.lit(block_rows)).cast("long")
     own = F.struct(block.alias("b"), F.lit(False).alias("h"))
     copy = F.struct((block + F.lit(1)).alias("b"), F.lit(True).alias("h"))
     tail = F.pmod(idx, F.lit(block_rows)) >= F.lit(block_rows - halo)
     entries = F.when(tail, F.array(own, copy)).otherwise(F.array(own))
-    return (pos.select("*", F.explode(entries).alias("_e"))
-            .select(*df.columns, *(["_pos"] if keep_position else []), F.col("_e.b").alias("_block"),
-                    F.col("_e.h").alias("_halo")))
+    cut = (pos.select("*", F.explode(entries).alias("_e"))
+           .select(*df.columns, F.col("_e.b").alias("_block"), F.col("_e.h").alias("_halo")))
+    return short.unionByName(cut)
+
+
+def block_position(row_in_block: Column, halo: int, block_rows: int = BLOCK_ROWS) -> Column:
+    """1-based position in the series of an own row, from its row number in the (series, block)
+    window (halo rows first)."""
+    b = F.col("_block")
+    return b * F.lit(block_rows) + row_in_block - F.when(b > 0, F.lit(halo)).otherwise(F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
+from linepulse.operators.blocks import BLOCK_ROWS, block_position, halo_blocks
 
 
 def bucket_index(ts: Column, step_sec: int) -> Column:
@@ -65,13 +65,14 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
     no sort holds more than one block. Inside a block the sums are running sums, shifted by the
     block's first value to keep them well conditioned, and a window sum is the difference of two
     running sums `size` rows apart (O(1) per row)."""
-    blocked = halo_blocks(df, keys, order, halo=size, block_rows=block_rows, keep_position=True)
+    blocked = halo_blocks(df, keys, order, halo=size, block_rows=block_rows)
     part = [*keys, "_block"]
     run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     w = Window.partitionBy(*part).orderBy(*order)
     shift = F.first(F.col(value)).over(run)
     d = F.col(value) - F.col("_shift")
-    df = (blocked.withColumn("_shift", shift).withColumnRenamed("_pos", "_i")
+    df = (blocked.withColumn("_shift", shift)
+          .withColumn("_i", block_position(F.row_number().over(w), size, block_rows))
           .withColumn("_s1", F.sum(d).over(run)).withColumn("_s2", F.sum(d * d).over(run)))
     if not include_current:
         df = df.withColumn("_s1", F.col("_s1") - d).withColumn("_s2", F.col("_s2") - d * d)
