@@ -120,3 +120,16 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "d
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text, *[F.col(m).cast("double") for m in metadata]).mapInArrow(
         scored, f"id {kind}, score double, predicted int").withColumnRenamed("id", id_col)
+
+
+def keep_quality(docs: DataFrame, model: FactorisationMachine, text: str = "text", metadata: tuple[str, ...] = (),
+                 threshold: float = 0.3) -> DataFrame:
+    """The rows of `docs` whose score reaches `threshold`, with their own columns."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                extra = [part[m].cast(pa.float64()).to_numpy(zero_copy_only=False) for m in metadata]
+                yield part.filter(pa.array(model.score(text_features(part[text], extra)) >= threshold))
+
+    return docs.mapInArrow(kept, docs.schema)

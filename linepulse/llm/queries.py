@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from linepulse.llm.exact_dedup import exact_duplicates
 from linepulse.llm.line_dedup import drop_site_boilerplate, html_lines
 from linepulse.llm.near_duplicates import near_duplicates
+from linepulse.llm.packing import pack_pieces, token_pieces
 from linepulse.llm.quality import fit_quality_model, score_quality
 from linepulse.llm.source_mix import mix_sources
 from linepulse.llm.text import word_count
+from linepulse.llm.token_files import read_token_files, write_token_files
+from linepulse.llm.tokens import tokenizer_file
+from linepulse.llm.topk_search import top_products
 from linepulse.llm.url_filter import Rule, judge_urls
 from linepulse.llm.urls import url_host
+from linepulse.llm.warc import normalise_archives, read_archives, warc_records, write_monolithic
+from linepulse.session import scratch_path
 from linepulse.sources.tables import read_table
 
 URL_RULES = [
@@ -69,3 +75,32 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return near_duplicates(read_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding."""
+    return top_products(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 2048 tokens."""
+    return packed_documents(read_table(spark, base, "documents"))
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(digests)
+
+
+def token_file_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as token-id files, and what the files hold of each."""
+    files = write_token_files(read_table(spark, base, "documents"), scratch_path(spark, "token-files"), tokenizer_file("word_bpe_49k.json"))
+    return read_token_files(files).withColumnRenamed("id", "doc_id")
+
+
+def page_archive_records(spark: SparkSession, base: str) -> DataFrame:
+    """All pages as WARC archives, and what the archives hold of each."""
+    folder = scratch_path(spark, "page-archives")
+    write_monolithic(warc_records(read_table(spark, base, "pages")), f"{folder}/whole")
+    return read_archives(normalise_archives(f"{folder}/whole", f"{folder}/members", spark))
