@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +44,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices_by_size(batch: pa.RecordBatch, text: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about `size` bytes together; a longer text stands alone."""
+    lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    group = np.cumsum(lengths + 64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def counts_by_text(data: np.ndarray, offsets: np.ndarray, characters: str) -> np.ndarray:
     """How many bytes of each text are one of the given ASCII characters."""
     chosen = np.zeros(256, np.uint8)

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse.llm.storage import stored
 from linepulse.llm.tokens import ByteTokenizer
-from linepulse.session import materialize
 
 #: Hash ranges in which the pieces of one length are numbered, so that no length is numbered in one task.
 LANES = 256
@@ -140,11 +140,11 @@ def pack_pieces(pieces: DataFrame, size: int = 2048, length_col: str = "length",
     then the pieces of a length are numbered and take their places. All columns of `pieces` are kept, rows
     alike in `order` are placed separately, and places have no gaps. An empty table gives an empty result.
     """
-    laned = materialize(pieces.withColumn("__lane", F.pmod(F.xxhash64(*order), F.lit(LANES))))
+    laned = stored(pieces.withColumn("__lane", F.pmod(F.xxhash64(*order), F.lit(LANES))))
     too_long = laned.filter((F.col(length_col) > size) | (F.col(length_col) < 1) | F.col(length_col).isNull())
     if not too_long.isEmpty():
         raise ValueError(f"lengths must lie between 1 and {size}")
-    lanes = materialize(laned.groupBy(length_col, "__lane").agg(F.count(F.lit(1)).alias("n")))
+    lanes = stored(laned.groupBy(length_col, "__lane").agg(F.count(F.lit(1)).alias("n")))
     numbers = {r[0]: r[1] for r in lanes.groupBy(length_col).agg(F.sum("n")).collect()}  # at most `size` rows
     runs, _ = pack_lengths(numbers, size)
     spark = pieces.sparkSession

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.hashing import counts_by_text, text_bytes, word_hashes
-from linepulse.session import materialize
+from linepulse.llm.storage import stored
 
 #: Labelled documents that a model is fitted on at most; chosen by hash.
 MAX_LABELLED = 8_000
@@ -91,7 +91,7 @@ def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "qua
                 values = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel().astype(float)), x.shape[1]).cast(pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column(0), values], names=["label", "x"])
 
-    ready = materialize(chosen.repartition(8).mapInArrow(featured, "label double, x array<double>"))
+    ready = stored(chosen.repartition(8).mapInArrow(featured, "label double, x array<double>"))
     rows, share = ready.agg(F.count(F.lit(1)), F.avg("label")).first()
     width = HASHED_WORDS + 9 + len(metadata)
     if not rows or share in (0.0, 1.0):

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.session import materialize
+from linepulse.llm.storage import stored
+
 
 #: Blocks that the mix is divided into, and more for each source, so that a block stays small beside
 #: every target.
@@ -23,7 +24,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     turn = (F.row_number().over(order) - 1) % len(weights)
-    table = materialize(sizes.select(
+    table = stored(sizes.select(
         "source", "source_size", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")).alias("weight"),
         (F.col("source_size") * max_repeats).cast("double").alias("limit")))
     total = float(table.agg(F.sum("source_size")).first()[0] or 0)
@@ -70,12 +71,12 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
     Runs on the same rows agree; rows repeated with one id are laid out separately.
     """
     lane = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(LANES)).alias("lane")
-    sized = materialize(docs.select(
+    sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.greatest(F.coalesce(F.col(size_col), F.lit(0)), F.lit(0)).cast("long").alias("size"), lane))
-    lanes = materialize(sized.groupBy("source", "lane").agg(F.sum("size").alias("lane_size")))
+    lanes = stored(sized.groupBy("source", "lane").agg(F.sum("size").alias("lane_size")))
     sources = lanes.groupBy("source").agg(F.sum("lane_size").alias("source_size"))
-    targets = materialize(source_targets(sources, weights, max_repeats))
+    targets = stored(source_targets(sources, weights, max_repeats))
     n_sources, total = targets.agg(F.count(F.lit(1)), F.sum("source_size")).first()
     blocks = max(1, min(int(total or 0), BLOCKS + BLOCKS_PER_SOURCE * n_sources))
     quotas = block_quotas(targets, blocks)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.llm.files import open_input, open_output
+from linepulse.llm.storage import stored
 from linepulse.llm.tokens import WordTokenizer
 from linepulse.llm.wavelet import WaveletMatrix, read_shard, write_shard
-from linepulse.session import materialize
 
 #: Tokens after which a shard is closed, and characters encoded at once.
 SHARD_TOKENS, CHARACTERS = 1 << 23, 4_000_000
@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             yield close()
 
     ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
-    files = materialize(ordered.mapInArrow(write, f"path string, first_id {kind}, part int, tokens long, documents long"))
+    files = stored(ordered.mapInArrow(write, f"path string, first_id {kind}, part int, tokens long, documents long"))
     before = Window.orderBy(F.col("first_id").asc_nulls_first(), "part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 

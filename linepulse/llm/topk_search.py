@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.session import materialize
+from linepulse.llm.storage import stored
+
 
 #: Rows of an index block and queries of a query block. A task holds one of each and their scores.
 ROWS, QUERIES = 8_192, 512
@@ -141,7 +142,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_
 
     def blocks(part: DataFrame, size: int, sliced: bool) -> DataFrame:
         ordered = part.select("id", "vector").repartitionByRange(n_blocks, "id").sortWithinPartitions("id")
-        return materialize(ordered.mapInArrow(_blocks(size, sliced), shape))
+        return stored(ordered.mapInArrow(_blocks(size, sliced), shape))
 
     index = blocks(rows, ROWS, True)
     asked = blocks(rows.filter("asks"), QUERIES, False).select(F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))

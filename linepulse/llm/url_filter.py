@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.llm.storage import stored
 from linepulse.llm.urls import url_host, url_path
-from linepulse.session import materialize
 
 #: Labelled URLs that a model is fitted on at most; chosen by hash.
 MAX_LABELLED = 20_000
@@ -95,7 +95,7 @@ def fit_url_model(labelled: DataFrame, url: str = "url", label: str = "blocked",
 
     Without URLs of both labels there is nothing to separate, and every URL gets the share of label 1.
     """
-    sample = materialize(
+    sample = stored(
         labelled.filter(F.col(url).isNotNull() & F.col(label).isNotNull())
         .select(F.col(url).alias("url"), F.col(label).cast("double").alias("label"))
         .orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(max_rows))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.files import open_input, open_output
-from linepulse.session import materialize
+from linepulse.llm.storage import stored
 
 #: Equal payloads from this size on are stored once; later records refer to the first.
 REVISIT_BYTES = 1000
@@ -124,7 +124,7 @@ def normalise_archives(source: str, folder: str, spark) -> DataFrame:
                         "path": [path] * len(rows), "offset": offsets, "length": lengths, "record_id": names})
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("content")
-    return materialize(archives.mapInArrow(rewrite, "path string, offset long, length long, record_id string"))
+    return stored(archives.mapInArrow(rewrite, "path string, offset long, length long, record_id string"))
 
 
 def _page(uri: str | None) -> int | None:
