@@ -11,6 +11,7 @@ from linepulse.llm.near_duplicates import near_duplicates
 from linepulse.llm.packing import pack_pieces, token_pieces
 from linepulse.llm.quality import fit_quality_model, score_quality
 from linepulse.llm.source_mix import mix_sources
+from linepulse.llm.storage import stored
 from linepulse.llm.text import word_count
 from linepulse.llm.token_files import read_token_files, write_token_files
 from linepulse.llm.tokens import tokenizer_file
@@ -50,7 +51,7 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 def site_line_cleanup(spark: SparkSession, base: str) -> DataFrame:
     """Pages without the lines that most pages of their host share."""
     pages = read_table(spark, base, "pages").select("page_id", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    return drop_site_boilerplate(pages)
+    return drop_site_boilerplate(stored(pages))
 
 
 def held_out(doc_id):

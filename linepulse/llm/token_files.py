@@ -33,7 +33,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     kind = docs.schema[id_col].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = WordTokenizer(vocabulary), 0
+        tokenizer, part = WordTokenizer.of_process(vocabulary), 0
         owners: list[pa.Array] = []
         ids: list[np.ndarray] = []
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import os
+import sys
+import types
 
 import numpy as np
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Chunks of text whose ids are remembered within a task, at most.
-REMEMBERED = 1_000_000
+#: Words whose ids a process remembers at most, before it starts anew.
+REMEMBERED = 1_500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,6 +35,17 @@ class ByteTokenizer:
         return [np.array(self._encoding.encode_ordinary(text), np.uint32) for text in texts]
 
 
+class _Codes(dict):
+    """Numbers for strings in the order in which they are first asked for; `new` lists the latest ones."""
+
+    new: list[str]
+
+    def __missing__(self, chunk: str) -> int:
+        self.new.append(chunk)
+        self[chunk] = code = len(self)
+        return code
+
+
 class WordTokenizer:
     """A `tokenizers` file whose splits never cross a space, so that repeated words are encoded once."""
 
@@ -43,29 +57,50 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._forget()
 
+    @classmethod
+    def of_process(cls, path: str) -> WordTokenizer:
+        """The tokenizer of this Python process, which keeps its words from one task to the next.
+
+        Task functions are shipped by value, so this module's own variables do not outlive a task.
+        """
+        state = sys.modules.setdefault("linepulse_process_state", types.ModuleType("linepulse_process_state"))
+        known = state.__dict__.setdefault("word_tokenizers", {})
+        if path not in known:
+            known[path] = cls(path)
+        return known[path]
+
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {"": 0}
-        self._ids = [np.zeros(0, np.uint32)]
-        self._sizes = [np.zeros(1, np.int64)]
+        self._codes = _Codes()
+        self._ids, self._first, self._sizes = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64), np.zeros(1 << 20, np.int64)
+        self._held = 0
+
+    def _learn(self, chunks: list[str]) -> None:
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in encoded], np.int64)
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        codes, held = len(self._codes), self._held + len(ids)
+        if held > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * held)
+        if codes > len(self._sizes):
+            self._first, self._sizes = np.resize(self._first, 2 * codes), np.resize(self._sizes, 2 * codes)
+        self._ids[self._held:held] = ids
+        self._first[codes - len(chunks):codes] = self._held + np.cumsum(sizes) - sizes
+        self._sizes[codes - len(chunks):codes] = sizes
+        self._held = held
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
+        if not texts:
+            return []
         if len(self._codes) > REMEMBERED:
             self._forget()
-        chunks = [text.lower().split(" ") if text.isascii() else text.split(" ") for text in texts]
+        chunks = [text.split(" ") for text in texts]
         counts = np.array([len(c) for c in chunks], np.int64)
-        flat = [c for part in chunks for c in part]
-        known = self._codes
-        new = list(dict.fromkeys(c for c in flat if c not in known))
-        if new:
-            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            self._ids = [np.concatenate([*self._ids, np.array([i for ids in encoded for i in ids], np.uint32)])]
-            self._sizes = [np.concatenate([*self._sizes, np.array([len(ids) for ids in encoded], np.int64)])]
-        codes = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
-        sizes = self._sizes[0]
-        first = (np.cumsum(sizes) - sizes)[codes]
-        length = sizes[codes]
+        self._codes.new = []
+        codes = np.fromiter(map(self._codes.__getitem__, itertools.chain.from_iterable(chunks)), np.int64, int(counts.sum()))
+        if self._codes.new:
+            self._learn(self._codes.new)
+        length = self._sizes[codes]
         ends = np.cumsum(length)
-        ids = self._ids[0][np.repeat(first - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
-        return np.split(ids, np.concatenate([[0], ends])[np.cumsum(counts)][:-1]) if texts else []
+        ids = self._ids[np.repeat(self._first[codes] - (ends - length), length) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum(counts)[:-1] - 1])
