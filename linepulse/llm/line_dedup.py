@@ -31,7 +31,7 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "host", text: str = "tex
         raise ValueError("max_ratio must lie between 0 and 1")
     site = F.coalesce(F.col(host), F.lit(""))
     lines = F.split(F.col(text), "\n")
-    seen = pages.select(site.alias("site"), F.explode(F.array_distinct(F.transform(lines, F.btrim))).alias("line"))
+    seen = pages.select(site.alias("site"), F.explode(F.array_distinct(F.transform(lines, lambda x: F.btrim(x)))).alias("line"))
     totals = pages.groupBy(site.alias("site")).agg(F.count(F.lit(1)).alias("pages"))
     boilerplate = (
         seen.filter(F.col("line") != "").groupBy("site", "line").agg(F.count(F.lit(1)).alias("found"))
