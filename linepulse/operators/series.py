@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.operators.blocks import BLOCK_ROWS, block_position, halo_blocks
+from linepulse.operators.joins import join_same
 
 
 def bucket_index(ts: Column, step_sec: int) -> Column:
@@ -31,7 +32,7 @@ def resample_last(series: DataFrame, keys: list[str], step_sec: int, time: str =
            .agg(F.max_by(F.col(value), F.struct(time, tie)).alias("y"), F.count(F.lit(1)).alias("n_obs")))
     span = obs.groupBy(*keys).agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"))
     grid = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_b"))
-    return (grid.join(obs, [*keys, "_b"], "left")
+    return (join_same(grid, obs, [*keys, "_b"], "left")
             .select(*keys, "_b", bucket_start(F.col("_b"), step_sec).alias("bucket"), "y",
                     F.coalesce(F.col("n_obs"), F.lit(0)).cast("long").alias("n_obs")))
 

@@ -70,13 +70,14 @@ def sigma_band_anomaly(spark: SparkSession, base: str, block_rows: int = BLOCK_R
 
 
 def sensor_envelope(spark: SparkSession, base: str) -> DataFrame:
-    """Per (workstation, time): widest band over sensors, anomaly count and the sensor value map."""
+    """Per (workstation, time): widest band over sensors, anomaly count and the value map of its named sensors."""
     rows = _sigma_rows(spark, base)
     keys = ["work_station_id", "measurement_date"]
     per_sensor = rows.groupBy(*keys, "sensor").agg(F.max_by("value", "unique_code").alias("v"))
     env = rows.groupBy(*keys).agg(F.max("upper").alias("upper"), F.min("lower").alias("lower"),
                                   F.sum("anomaly").cast("long").alias("n_out"))
-    maps = per_sensor.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("sensor", "v"))).alias("sensor_values"))
+    maps = per_sensor.groupBy(*keys).agg(F.map_from_entries(
+        F.collect_list(F.when(F.col("sensor").isNotNull(), F.struct("sensor", "v")))).alias("sensor_values"))
     return env.join(maps, keys)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepulse.operators.correlation import fill_one_step, fisher_mean, spearman_matrix
+from linepulse.operators.correlation import UNNAMED, fill_one_step, fisher_mean, spearman_matrix
 from linepulse.operators.readings import is_production, sensor_name, stock_clean
 from linepulse.plans.common import current, production_cells
 
@@ -63,7 +63,7 @@ def stock_gate(spark: SparkSession, base: str) -> DataFrame:
 
 def frame_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     """Per (workstation, product) frame: times, per-sensor counts and spreads, pair overlaps."""
-    cells = ws_stock_cells(spark, base)
+    cells = ws_stock_cells(spark, base).withColumn("sensor", F.coalesce("sensor", F.lit(UNNAMED)))
     frame = cells.groupBy(*WS_STOCK).agg(F.countDistinct("measurement_date").alias("n_times"))
     per_sensor = (cells.groupBy(*WS_STOCK, "sensor")
                   .agg(F.count("value").alias("cnt"), F.stddev_samp("value").alias("sd")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.numbers import finite
 from linepulse.functions.text import clean_stock_or_none
 from linepulse.operators.blocks import BLOCK_ROWS, halo_blocks
+from linepulse.operators.joins import join_same
 from linepulse.operators.newest import newest_per_group
 from linepulse.operators.scans import Scan, running
 from linepulse.operators.readings import latest_cell_value, output_series, reading_value, sensor_name
@@ -108,7 +109,7 @@ def fill_both_ways(spark: SparkSession, base: str) -> DataFrame:
     cells = _pid_cells(spark, base)
     times = cells.select(*PID, "measurement_date").distinct()
     sensors = cells.select(*PID, "sensor").distinct()
-    grid = times.join(sensors, PID).join(cells, [*PID, "measurement_date", "sensor"], "left")
+    grid = join_same(times.join(sensors, PID), cells, [*PID, "measurement_date", "sensor"], "left")
     filled = fill_forward_backward(grid.select(*PID, "measurement_date", "sensor", "value"), [*PID, "sensor"])
     return filled.select(*PID, "measurement_date", "sensor", "value")
 
@@ -220,7 +221,7 @@ def error_threshold(spark: SparkSession, base: str, q: float = 0.95) -> DataFram
     """95th percentile of absolute error (linear interpolation) and rows above it."""
     p = _predictions(spark, base)
     th = p.groupBy(*SERIES).agg(F.percentile("abs_err", q).alias("threshold"))
-    return (p.join(th, SERIES).groupBy(*SERIES, "threshold")
+    return (join_same(p, th, SERIES).groupBy(*SERIES, "threshold")
             .agg(F.count(F.when(F.col("abs_err") > F.col("threshold"), 1)).alias("n_above"))
             .select(*SERIES, "threshold", "n_above"))
 
@@ -235,7 +236,7 @@ def knn_next_value(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     cands = lagged.filter(F.col("lag_1").isNotNull() & F.col("lag_2").isNotNull() & F.col("lag_3").isNotNull()
                           & F.col("label").isNotNull())
     dist = F.sqrt(sum(F.pow(F.col(f"lag_{i}") - F.col(f"q_{i}"), 2) for i in (1, 2, 3)))
-    joined = (cands.join(last, SERIES).filter(F.col("_b") < F.col("_qb"))
+    joined = (join_same(cands, last, SERIES).filter(F.col("_b") < F.col("_qb"))
               .withColumn("_d", dist).filter(F.col("_d").isNotNull()))
     near = Window.partitionBy(*SERIES).orderBy("_d", "_b")
     top = joined.withColumn("_r", F.row_number().over(near)).filter(F.col("_r") <= k)

@@ -19,8 +19,10 @@ def write_by_workstation(readings: DataFrame, path: str) -> None:
 
 
 def matrix_maps(matrix: DataFrame, keys: list[str]) -> DataFrame:
-    """Long matrix rows -> one nested map per key: sensor_a -> (sensor_b -> rho), values sink-safe."""
-    inner = (matrix.groupBy(*keys, "sensor_a")
+    """Long matrix rows -> one nested map per key: sensor_a -> (sensor_b -> rho), values sink-safe.
+    A map has no null keys, so unnamed sensors are left out."""
+    named = matrix.filter(F.col("sensor_a").isNotNull() & F.col("sensor_b").isNotNull())
+    inner = (named.groupBy(*keys, "sensor_a")
              .agg(F.map_from_entries(F.collect_list(F.struct("sensor_b", sink_safe(F.col("rho"))))).alias("row")))
     return inner.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("sensor_a", "row"))).alias("matrix"))
 

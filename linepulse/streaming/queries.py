@@ -23,9 +23,6 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("msg_key", T.StringType()), T.StructField("kafka_ts", T.TimestampType()),
     T.StructField("msg_value", T.StringType())])
 
-# How far arrival times may run out of order before a redelivered copy is no longer recognised.
-DEDUP_DELAY = "1 day"
-
 
 def file_records(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Record stream from Parquet files with the record schema (tests, replays). `path` is a folder of
@@ -55,8 +52,11 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str, **opt
 
 
 def deduplicated(records: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a record (same partition and offset)."""
-    return records.withWatermark("kafka_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(RECORD_KEY)
+    """Drop redelivered copies of a record (same partition and offset), however late they or it arrive.
+
+    Without a time limit no late record is lost; the state keeps one small key for each record, so
+    long-running streams should use the RocksDB state store, which holds it on disk."""
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -87,11 +87,12 @@ def start_ingest(records: DataFrame, readings_path: str, by_ws_path: str, quaran
     """Validate, quarantine and flatten records; append the readings of each micro-batch to the readings
     table (resolved to the latest version per unique_code on read) and to the by-workstation copy,
     partitioned by plant, work center and workstation and sorted newest first. Offsets are committed
-    to the checkpoint only after the batch's writes succeed."""
-    parsed = parse_records(deduplicated(records))
+    to the checkpoint only after the batch's writes succeed. Redelivered records need no state here: they
+    give the same readings again, and the latest version of each code counts."""
+    parsed = parse_records(records)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = df.dropDuplicates(RECORD_KEY).persist()
         try:
             bad = df.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
             bad.select(*RECORD_KEY, "kafka_ts", "reason", "msg_value").write.mode("overwrite").parquet(
