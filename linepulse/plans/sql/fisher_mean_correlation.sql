@@ -1,7 +1,7 @@
 with cur as (select * exclude (rn, measurement_date, inserted_at), timezone('UTC', measurement_date) as measurement_date, timezone('UTC', inserted_at) as inserted_at from (select *, row_number() over (partition by unique_code order by inserted_at desc) as rn from sensor_readings) where rn = 1), v as (
   select work_station_id,
          case when regexp_matches(lower(coalesce(trim(produced_stock_no), '')), '^\s*(none|null|nan|0|n/a|unknown|unk)?\s*(\|+\s*(none|null|nan|0|n/a|unknown|unk)?\s*)*$') then null else trim(produced_stock_no) end as stock_no,
-         measurement_date, trim(equipment_name) as sensor, inserted_at, unique_code,
+         measurement_date, coalesce(trim(equipment_name), chr(1)) as sensor, inserted_at, unique_code,
          case when equipment_type then gen_read_val when not equipment_type then counter_reading end as v0
   from cur where upper(trim(workstation_state)) = 'PRODUCTION'),
 cells as (select work_station_id, stock_no, measurement_date, sensor,
@@ -29,7 +29,7 @@ mat as (select a.work_station_id, a.stock_no, a.sensor as sensor_a, b.sensor as
        case when a.sensor = b.sensor then a.n_self else coalesce(m.n, 0) end as n_pairs
 from sens a join sens b on a.work_station_id = b.work_station_id and a.stock_no = b.stock_no
 left join mir m on m.work_station_id = a.work_station_id and m.stock_no = a.stock_no and m.sensor_a = a.sensor and m.sensor_b = b.sensor)
-select stock_no, sensor_a, sensor_b,
+select stock_no, nullif(sensor_a, chr(1)) as sensor_a, nullif(sensor_b, chr(1)) as sensor_b,
        greatest(-0.999999, least(0.999999, tanh(avg(atanh(greatest(-0.999999, least(0.999999, rho))))))) as rho,
        count(*) as n_matrices
 from mat group by 1, 2, 3

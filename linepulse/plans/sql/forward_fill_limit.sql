@@ -2,7 +2,7 @@ with cur as (select * exclude (rn, measurement_date, inserted_at), timezone('UTC
 span as (select work_station_id, sensor, min(b) as lo, max(b) as hi from obs group by 1, 2),
 grid as (select s.work_station_id, s.sensor, g.b, make_timestamp(g.b * 21600000000) as bucket, o.y, coalesce(o.n_obs, 0) as n_obs
          from span s, lateral (select unnest(range(s.lo, s.hi + 1)) as b) g
-         left join obs o on o.work_station_id = s.work_station_id and o.sensor = s.sensor and o.b = g.b),
+         left join obs o on o.work_station_id = s.work_station_id and o.sensor is not distinct from s.sensor and o.b = g.b),
 filled as (select *, case when y is null and g_last is not null and b - g_last <= 4 then true else false end as filled,
                   case when y is null and g_last is not null and b - g_last <= 4 then v_last else y end as yf
            from (select *, max(case when y is not null then b end) over w as g_last, last_value(y ignore nulls) over w as v_last
