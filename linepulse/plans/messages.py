@@ -21,6 +21,7 @@ from linepulse.sources.messages import (
     list_size,
     message_time,
     namespace_customer,
+    numbers_as_text,
     parse_records,
     rejection_reason,
 )
@@ -125,7 +126,7 @@ def _text_maps(c: Column) -> Column:
 def raw_message_archive(spark: SparkSession, base: str) -> DataFrame:
     """Each message with a customer, its lists kept as lists of text maps (see `sinks.write_archive`)."""
     rec = objects(spark, base).filter(ingest_customer().isNotNull())
-    arch = F.from_json(F.col("msg_value"), ARCHIVE_SCHEMA)
+    arch = F.from_json(numbers_as_text(F.col("msg_value")), ARCHIVE_SCHEMA)
     return rec.select(*KEY, ingest_customer().alias("customer"), parse_int_text(F.col("m.wsId")).alias("work_station_id"),
                       message_time().alias("msg_time"), arch.alias("a")).select(
         *KEY, "customer", "work_station_id", "msg_time", _text_maps(F.col("a.outVals")).alias("out_vals"),

@@ -47,13 +47,23 @@ ARCHIVE_SCHEMA = T.StructType(
 RECORD_KEY = ["topic_partition", "topic_offset"]
 ARRIVAL_ORDER = ["kafka_ts", "topic_partition", "topic_offset"]
 
+# From where the last match ended: everything up to the next bare number, whole strings included, then
+# the number. Possessive, so that long messages are read in one pass.
+_BARE_NUMBER = (r'\G((?:[^"\d-]++|-(?!\d)|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,}\]])')
+
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 
+def numbers_as_text(json: Column) -> Column:
+    """JSON text with every bare number written as a string, so that parsing keeps its digits (1.0000)."""
+    return F.regexp_replace(json, _BARE_NUMBER, '$1"$2"')
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add `m` (parsed message), `is_object` (value is a JSON object) and `plid_null`
     (the plId key is present with a JSON null)."""
-    parsed = F.from_json(F.col("msg_value"), MESSAGE_SCHEMA, _JSON_OPTIONS)
+    parsed = F.from_json(numbers_as_text(F.col("msg_value")), MESSAGE_SCHEMA, _JSON_OPTIONS)
     # The one-element explode keeps the parse in its own plan node: filters on `m` then read the
     # parsed struct instead of having the optimizer copy the JSON parse into every predicate.
     return (

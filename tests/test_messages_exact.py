@@ -18,6 +18,7 @@ import pandas as pd
 import pytest
 
 from linepulse.plans import batching, messages
+from linepulse.sources.messages import numbers_as_text
 from tests.compare import rows
 
 NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -29,7 +30,7 @@ EPOCH = datetime(1970, 1, 1)
 
 
 class Num(str):
-    """A JSON number token; fractions read back as the shortest text of their double value."""
+    """A JSON number token."""
 
 
 def decode(value):
@@ -47,8 +48,6 @@ def text(v):
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, Num) and re.search(r"[.eE]", v):
-        return repr(float(v))
     if isinstance(v, str):
         return str(v)
     return json.dumps(v, separators=(",", ":"))
@@ -426,3 +425,14 @@ def test_matches_plain_rules(spark, folder, name):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs rules {len(want)}"
     diffs = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[0]}"
+
+
+def test_number_tokens_keep_their_text(spark):
+    """Made-up messages: numbers in strings stay, and broken messages stay broken."""
+    cases = {
+        '{"a":1.0000,"b":[-2e+3, 0 ],"c":"x: 5, \\" 7,"}': '{"a":"1.0000","b":["-2e+3", "0" ],"c":"x: 5, \\" 7,"}',
+        '{"a":01}': '{"a":01}', '{"a":1': '{"a":1', '{"a": -x, "b":2}': '{"a": -x, "b":"2"}', "": "",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.n for r in df.select("t", numbers_as_text(df.t).alias("n")).collect()}
+    assert got == cases
