@@ -1,8 +1,7 @@
 """Per-sensor time series: fixed grids, bounded forward fill, lags, rolling statistics.
 
 A series is identified by key columns (for example workstation and sensor) and ordered by time,
-with unique_code breaking ties. Rolling sums use running sums over one sort of the series, so a
-5000-row window costs O(1) per row instead of re-aggregating 5000 rows.
+with unique_code breaking ties.
 """
 
 from __future__ import annotations
@@ -63,31 +62,41 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
     row (or just before it).
 
     The series is cut into blocks of consecutive rows with a `size`-row halo (`operators.blocks`), so
-    no sort holds more than one block. Inside a block the sums are running sums, shifted by the
-    block's first value to keep them well conditioned, and a window sum is the difference of two
-    running sums `size` rows apart (O(1) per row)."""
-    blocked = halo_blocks(df, keys, order, halo=size, block_rows=block_rows)
+    no sort holds more than one block. A block is cut into stretches of `size` rows. A window is the end
+    of one stretch and the beginning of the next; the moments of both come from running aggregates, one
+    in each direction, and are merged. That costs O(1) per row, and since nothing is subtracted, a very
+    large value has no effect on windows that do not hold it."""
     part = [*keys, "_block"]
-    run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    w = Window.partitionBy(*part).orderBy(*order)
-    shift = F.first(F.col(value)).over(run)
-    d = F.col(value) - F.col("_shift")
-    df = (blocked.withColumn("_shift", shift)
-          .withColumn("_i", block_position(F.row_number().over(w), size, block_rows))
-          .withColumn("_s1", F.sum(d).over(run)).withColumn("_s2", F.sum(d * d).over(run)))
+    rows = halo_blocks(df, keys, order, halo=size, block_rows=block_rows).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    rows = rows.withColumn("_stretch", F.floor((F.col("_r") - 1) / F.lit(size)))
+    stretch = Window.partitionBy(*part, "_stretch")
+    rows = rows.withColumn("_end", _moments(value, stretch.orderBy(F.desc("_r")).rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("_begin", _moments(value, stretch.orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)))
+    w = Window.partitionBy(*part).orderBy("_stretch", "_r")
+    first = F.lag(F.struct("_stretch", "_end"), size - 1).over(w)
+    rows = rows.withColumn("_first", first).withColumn("_m", F.when(
+        F.col("_first._stretch") < F.col("_stretch"), _merged(F.col("_first._end"), F.col("_begin"))).otherwise(F.col("_begin")))
     if not include_current:
-        df = df.withColumn("_s1", F.col("_s1") - d).withColumn("_s2", F.col("_s2") - d * d)
-    s1 = F.col("_s1") - F.coalesce(F.lag("_s1", size).over(w), F.lit(0.0))
-    s2 = F.col("_s2") - F.coalesce(F.lag("_s2", size).over(w), F.lit(0.0))
-    avail = F.col("_i") if include_current else F.col("_i") - 1
-    n = F.least(avail, F.lit(size))
-    mean_d = s1 / n
-    var = F.greatest(s2 / n - mean_d * mean_d, F.lit(0.0))
-    return (df.withColumn("_n", n)
-            .withColumn("_mean", F.when(F.col("_n") > 0, mean_d + F.col("_shift")))
-            .withColumn("_std", F.when(F.col("_n") > 0, F.sqrt(var)))
+        rows = rows.withColumn("_m", F.lag("_m").over(w))
+    return (rows.withColumn("_i", block_position(F.col("_r"), size, block_rows))
+            .withColumn("_n", F.coalesce(F.col("_m.n"), F.lit(0)))
+            .withColumn("_mean", F.col("_m.mean")).withColumn("_std", F.sqrt(F.col("_m.var")))
             .filter(~F.col("_halo"))
-            .drop("_s1", "_s2", "_shift", "_block", "_halo"))
+            .drop("_r", "_stretch", "_end", "_begin", "_first", "_m", "_block", "_halo"))
+
+
+def _moments(value: str, window) -> Column:
+    return F.struct(F.count(F.lit(1)).over(window).alias("n"), F.avg(value).over(window).alias("mean"),
+                    F.var_pop(value).over(window).alias("var"))
+
+
+def _merged(a: Column, b: Column) -> Column:
+    """Count, mean and population variance of two sets of rows together."""
+    n = a["n"] + b["n"]
+    apart = a["mean"] - b["mean"]
+    return F.struct(n.alias("n"), ((a["n"] * a["mean"] + b["n"] * b["mean"]) / n).alias("mean"),
+                    ((a["n"] * a["var"] + b["n"] * b["var"] + apart * apart * a["n"] * b["n"] / n) / n).alias("var"))
 
 
 def trimmed_mean(values: Column, share: float = 0.2) -> Column:
