@@ -84,14 +84,14 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """All documents, tokenised and packed into sequences of 2048 tokens."""
-    return packed_documents(read_table(spark, base, "documents"))
+    """All documents, tokenised and packed into sequences of 2048 tokens; a CRC-32 stands for each piece's ids."""
+    packed = packed_documents(read_table(spark, base, "documents"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(digests)
+    """The token ids of all documents in pieces, each with its place in a sequence of 2048 tokens."""
+    return pack_pieces(token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 def token_file_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import training_sequences
 from linepulse.llm import near_duplicates as near
 from linepulse.llm.components import connected_components
 from linepulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -162,3 +163,15 @@ def test_token_pieces_match_the_tokenizers_library(spark):
         pieces = sorted((r for r in packed if r.doc_id == i), key=lambda r: r.piece)
         assert zlib.crc32(b"".join(p.ids for p in pieces)) == zlib.crc32(want)
         assert all(p.length == 32 for p in pieces[1:]) and [p.start for p in pieces[1:]] == [sum(q.length for q in pieces[:k]) for k in range(1, len(pieces))]
+
+
+def test_training_sequences_hold_the_tokens_of_every_document(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one two three", "", "word " * 3000, "x y z"]
+    rows = training_sequences(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    for i, text in enumerate(texts):
+        held = b"".join(r.ids for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == i)
+        assert np.frombuffer(held, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+    assert all(len(r.ids) == 4 * r.length and r.offset + r.length <= 2048 for r in rows)
