@@ -49,7 +49,7 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_line_cleanup(spark: SparkSession, base: str) -> DataFrame:
-    """Pages without the lines that most pages of their host share."""
+    """Pages without the lines that more than one in twenty pages of their host share, three at least."""
     pages = read_table(spark, base, "pages").select("page_id", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
     return drop_site_boilerplate(stored(pages))
 

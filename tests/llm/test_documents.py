@@ -112,6 +112,12 @@ def test_site_boilerplate(spark):
     assert spark.range(1).select(html_lines(F.lit(page))).first()[0] == "One two\nthree\nfour"
 
 
+def test_rotating_boilerplate_of_a_large_site(spark):
+    rows = [(i, "h", f"advert {i % 8}\nbody {i}\nquote {i // 2}\nfooter {i % 12}") for i in range(120)]
+    got = drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"body {i}\nquote {i // 2}" for i in range(120)}
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice(["a", "b", "c", None]), rng.randint(0, 60)) for i in range(4000)] + [(5000, "tiny", 30), (5001, "a", None)]
