@@ -76,14 +76,20 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]
 
 
 def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", metadata: tuple[str, ...] = (),
-                      max_rows: int = MAX_LABELLED, factors: int = 4, steps: int = 40, seed: int = 3) -> FactorisationMachine:
-    """Fit on at most `max_rows` rows labelled 0 or 1, taken in hash order of their text.
+                      max_rows: int = MAX_LABELLED, factors: int = 4, steps: int = 40, seed: int = 3,
+                      id_col: str = "doc_id") -> FactorisationMachine:
+    """Fit on at most `max_rows` rows labelled 0 or 1, taken in hash order of their id.
 
+    The id serves for sampling only. Copies of a text have ids of their own, so they enter by their share of
+    the rows and cannot crowd out the others.
     If the labels are all alike or missing, the model gives every text the share of label 1, or 0.5.
     """
-    sample = labelled.filter(F.col(label).isin(0, 1)).select(
+    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    usable = labelled.filter(F.col(label).isin(0, 1))
+    # The last hash to be taken is found from the ids alone, so that only chosen texts move.
+    last = usable.select(draw.alias("draw")).orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+    chosen = usable.filter(draw <= F.lit(last)).orderBy(draw, text).limit(max_rows).select(
         F.col(label).cast("double"), text, *[F.col(m).cast("double") for m in metadata])
-    chosen = sample.orderBy(F.xxhash64(F.lit(seed), text), F.length(text)).limit(max_rows)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -91,13 +91,13 @@ class UrlModel:
 
 def fit_url_model(labelled: DataFrame, url: str = "url", label: str = "blocked", max_rows: int = MAX_LABELLED,
                   rounds: int = 10, depth: int = 3, seed: int = 5) -> UrlModel:
-    """Fit on at most `max_rows` labelled URLs (label 1 = block), taken in hash order.
+    """Fit on at most `max_rows` labelled URLs (label 1 = block), taken in hash order; repeated ones count once.
 
     Without URLs of both labels there is nothing to separate, and every URL gets the share of label 1.
     """
     sample = stored(
         labelled.filter(F.col(url).isNotNull() & F.col(label).isNotNull())
-        .select(F.col(url).alias("url"), F.col(label).cast("double").alias("label"))
+        .select(F.col(url).alias("url"), F.col(label).cast("double").alias("label")).distinct()
         .orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(max_rows))
     rows, share = sample.agg(F.count(F.lit(1)), F.avg("label")).first()
     if not rows or share in (0.0, 1.0):

@@ -15,7 +15,7 @@ from linepulse.llm.queries import URL_RULES, document_quality
 from linepulse.llm.token_files import read_token_files, write_token_files
 from linepulse.llm.tokens import tokenizer_file
 from linepulse.llm.topk_search import top_products
-from linepulse.llm.url_filter import judge_urls
+from linepulse.llm.url_filter import fit_url_model, judge_urls
 from linepulse.llm.warc import normalise_archives, read_archives, warc_records, write_monolithic
 from linepulse.llm.wavelet import WaveletMatrix
 from linepulse.session import scratch_path
@@ -48,6 +48,15 @@ def test_quality_scores_without_usable_labels(spark):
     assert [r.score for r in none] == [0.5] * 3
 
 
+def test_samples_of_repeated_texts_and_urls_hold_both_labels(spark):
+    rows = [(i, ("good words here", "BAD ### 999")[i % 2], 1 - i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = {r.doc_id % 2: r.score for r in score_quality(docs, fit_quality_model(docs, max_rows=50)).collect()}
+    assert scores[0] > scores[1]
+    urls = docs.selectExpr("concat('http://h.org/', doc_id % 2) url", "quality blocked")
+    assert fit_url_model(urls, max_rows=50).trees is not None
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(150, 6)).round(1).tolist()
