@@ -17,7 +17,7 @@ from linepulse.llm.hashing import counts_by_text, text_bytes, word_hashes
 from linepulse.llm.storage import stored
 
 #: Labelled documents that a model is fitted on at most; chosen by hash.
-MAX_LABELLED = 4_000
+MAX_LABELLED = 8_000
 #: Width of the hashed word vector, and its length; below 1, single words weigh less than structure.
 HASHED_WORDS, WORD_SCALE = 1024, 0.3
 #: Texts turned into features at once.
@@ -76,7 +76,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]
 
 
 def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", metadata: tuple[str, ...] = (),
-                      max_rows: int = MAX_LABELLED, factors: int = 4, steps: int = 40, seed: int = 3,
+                      max_rows: int = MAX_LABELLED, factors: int = 4, steps: int = 60, seed: int = 3,
                       id_col: str = "doc_id") -> FactorisationMachine:
     """Fit on at most `max_rows` rows labelled 0 or 1, taken in hash order of their id.
 
