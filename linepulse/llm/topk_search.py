@@ -109,13 +109,17 @@ def _best_of_blocks(k: int):
                 fitted = np.zeros((len(asked), width), np.int64)
                 fitted[:, :min(width, queries.shape[1])] = queries[:, :width]
                 scores = sliced_scores(slices, pair["low"], len(ids), fitted)
-                # one more than k, as a query may find itself; rows at the boundary stay in id order
-                bound = kth_largest(scores, k + 1)[:, None]
+                # a query's own rows, side by side as ids are in order, take no place; others at the boundary stay in id order
+                spans = zip(np.searchsorted(ids, asked), np.searchsorted(ids, asked, side="right"))
+                own = [(q, slice(start, end)) for q, (start, end) in enumerate(spans) if start < end]
+                for at in own:
+                    scores[at] = scores[at[0]].min()
+                bound = kth_largest(scores, k)[:, None]
                 above, equal = scores > bound, scores == bound
-                wanted = k + 1 - np.count_nonzero(above, axis=1)
+                for at in own:
+                    equal[at] = False
+                wanted = k - np.count_nonzero(above, axis=1)
                 query, row = np.nonzero(above | equal & (np.cumsum(equal, axis=1, dtype=np.int32) <= wanted[:, None]))
-                other = asked[query] != ids[row]
-                query, row = query[other], row[other]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(asked[query]), pa.array(ids[row]), pa.array(scores[query, row].astype(np.int64))],
                     names=["query_id", "vec_id", "score"])
@@ -131,7 +135,8 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_
     highest bit down, and resolves ties at that score by the smaller id. Returns (query_id, rank from 1,
     vec_id, score); fewer than `k` rows if there are no more. Vectors that are null or hold a null or
     non-finite component, and rows with a null id, take no part; a shorter vector counts as padded with
-    zeros; an empty table gives an empty result.
+    zeros; an empty table gives an empty result. Rows that share an id are ranked each for itself, but as a
+    query the id asks once, with the least of its vectors.
     """
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     quantised = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long"))
@@ -145,9 +150,10 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_
         return stored(ordered.mapInArrow(_blocks(size, sliced), shape))
 
     index = blocks(rows, ROWS, True)
-    asked = blocks(rows.filter("asks"), QUERIES, False).select(F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+    queries = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = blocks(queries, QUERIES, False).select(F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
     # every query block goes to every index block; only their numbers are broadcast, one for ROWS rows
-    pairs = asked.crossJoin(F.broadcast(index.select("first"))).join(index, "first")
+    pairs = asked.crossJoin(F.broadcast(index.select("first").distinct())).join(index, "first")
     best = pairs.select("ids", "width", "low", "data", "q_ids", "q_data").mapInArrow(
         _best_of_blocks(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

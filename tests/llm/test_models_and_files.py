@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linepulse.llm import topk_search
 from linepulse.llm.quality import fit_quality_model, score_quality
 from linepulse.llm.queries import URL_RULES, document_quality
 from linepulse.llm.token_files import read_token_files, write_token_files
@@ -72,6 +73,13 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_top_products_of_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "ROWS", 4)
+    rows = [(0, [3.0, 1.0])] * 9 + [(1, [2.0, 0.0])] * 2 + [(i, [1.0 / i, 1.0]) for i in range(2, 8)]
+    got = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=4)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 24576), (0, 2, 1, 24576), (0, 3, 2, 10240), (0, 4, 3, 8128)]
+
+
 def test_wavelet_matrix_operations():
     ids = np.random.default_rng(4).integers(0, 40, 500).astype(np.uint16)
     matrix = WaveletMatrix.build(ids, 6)
