@@ -54,17 +54,31 @@ def slices_by_size(batch: pa.RecordBatch, text: str, size: int = 1 << 21) -> Ite
             yield batch.slice(a, b - a)
 
 
+def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the integers between each two offsets, the last of which is their number."""
+    sums, filled = np.zeros(len(offsets) - 1, np.int64), np.diff(offsets) > 0
+    if filled.any():
+        sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=np.int64)
+    return sums
+
+
 def counts_by_text(data: np.ndarray, offsets: np.ndarray, characters: str) -> np.ndarray:
     """How many bytes of each text are one of the given ASCII characters."""
     chosen = np.zeros(256, np.uint8)
     chosen[list(characters.encode())] = 1
-    return np.diff(np.concatenate([[0], np.cumsum(chosen[data], dtype=np.int64)])[offsets])
+    return sums_by_text(chosen[data], offsets)
+
+
+def characters_in_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many characters of each text belong to words: all but blanks, counted at their first byte."""
+    return sums_by_text(~_SPACE[data] & ((data & 0xC0) != 0x80), offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order (A-Z lower-cased), and the number of words of each text.
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and the number of words of each text.
 
-    A word's hash is a polynomial of its bytes, taken from running sums over the batch.
+    With `lower`, A-Z count as lower case. A word's hash is a polynomial of its bytes, taken from running
+    sums over the batch.
     """
     data, offsets = text_bytes(texts)
     edges = np.zeros(len(data) + 1, bool)
@@ -88,7 +102,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         last[:-1] &= ~word[1:] | cut[1:-1]
         first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((_LOWER[part].astype(np.uint64) + np.uint64(1)) * powers[:len(part)], out=sums[1:])
+        np.cumsum(((_LOWER[part] if lower else part).astype(np.uint64) + np.uint64(1)) * powers[:len(part)], out=sums[1:])
         hashes.append(mixed((sums[last] - sums[first]) * inverse[first]))
         starts.append(first + at)
         at = end
@@ -97,22 +111,30 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), counts
 
 
-def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, sorted, one text after the other; and their numbers.
+def window_hashes(hashes: np.ndarray, n_words: np.ndarray, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the hash of the `words` words from it on, its text's index, and the words left in its text.
 
-    A text with fewer words than a shingle has its whole sequence as one; a text without words has none.
+    Near the end of a text a window holds only the words that are left.
     """
-    hashes, n_words = word_hashes(texts)
     padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
     ends = np.cumsum(n_words)
     doc = np.repeat(np.arange(len(n_words)), n_words)
     left = ends[doc] - np.arange(len(hashes))
     shingles = np.zeros(len(hashes), np.uint64)
     for i in range(words):
-        term = padded[i:i + len(hashes)] * np.uint64(_BASE * (2 * i + 1) % (1 << 64))
+        term = padded[i:i + len(hashes)] * np.uint64(pow(_BASE, i + 1, 1 << 64))
         shingles += np.where(left > i, term, np.uint64(0))
-    shingles = mixed(shingles)
-    first = np.arange(len(hashes)) == (ends - n_words)[doc]
+    return mixed(shingles), doc, left
+
+
+def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, sorted, one text after the other; and their numbers.
+
+    A text with fewer words than a shingle has its whole sequence as one; a text without words has none.
+    """
+    hashes, n_words = word_hashes(texts)
+    shingles, doc, left = window_hashes(hashes, n_words, words)
+    first = left == n_words[doc]
     keep = (left >= words) | first
     shingles, doc = shingles[keep], doc[keep]
     bounds = np.searchsorted(doc, np.arange(len(n_words) + 1))

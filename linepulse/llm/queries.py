@@ -13,6 +13,7 @@ from linepulse.llm.quality import fit_quality_model, score_quality
 from linepulse.llm.source_mix import mix_sources
 from linepulse.llm.storage import stored
 from linepulse.llm.text import word_count
+from linepulse.llm.text_rules import fit_gram_weights, judge_texts
 from linepulse.llm.token_files import read_token_files, write_token_files
 from linepulse.llm.tokens import tokenizer_file
 from linepulse.llm.topk_search import top_products
@@ -105,3 +106,9 @@ def page_archive_records(spark: SparkSession, base: str) -> DataFrame:
     folder = scratch_path(spark, "page-archives")
     write_monolithic(warc_records(read_table(spark, base, "pages")), f"{folder}/whole")
     return read_archives(normalise_archives(f"{folder}/whole", f"{folder}/members", spark))
+
+
+def text_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and a verdict of every document, by rules and by its likeness to documents labelled as good."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    return judge_texts(docs, fit_gram_weights(docs, labels.filter("quality = 1")))
