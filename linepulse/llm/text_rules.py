@@ -17,7 +17,7 @@ from linepulse.llm.storage import small_ids, stored
 GRAM, BUCKET_BITS = 3, 16
 #: Least mean log-likelihood ratio of a text that stays. Text like the trusted one scores about 0, text
 #: whose n-grams trusted documents lack scores below -1.
-LEAST_SCORE = -0.25
+LEAST_SCORE = -0.5
 #: Weights are whole multiples of this, so that a text's score does not depend on its neighbours.
 _UNIT = 1 / (1 << 20)
 SYMBOLS, BLANKS = "#*$%&|<>", " \t\n\v\f\r"
