@@ -14,6 +14,7 @@ from linepulse.llm.source_mix import mix_sources
 from linepulse.llm.storage import stored
 from linepulse.llm.text import word_count
 from linepulse.llm.text_rules import fit_gram_weights, judge_texts
+from linepulse.llm.token_alignment import align_tokens
 from linepulse.llm.token_files import read_token_files, write_token_files
 from linepulse.llm.tokens import tokenizer_file
 from linepulse.llm.topk_search import top_products
@@ -112,3 +113,8 @@ def text_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts and a verdict of every document, by rules and by its likeness to documents labelled as good."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
     return judge_texts(docs, fit_gram_weights(docs, labels.filter("quality = 1")))
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents in two vocabularies, with the links between their tokens."""
+    return align_tokens(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
