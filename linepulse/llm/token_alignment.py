@@ -20,7 +20,9 @@ from linepulse.llm.storage import stored
 #: A single space between two other characters starts a token in both vocabularies, so texts are cut there.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Bytes of text aligned at once, and different links whose counts are sent to every executor at most (40 MB).
-SLICE_BYTES, BROADCAST_LINKS = 1 << 22, 1_000_000
+SLICE_BYTES, BROADCAST_LINKS = 1 << 21, 1_000_000
+#: Pieces encoded in one call.
+TOGETHER = 2_000
 ALIGNED = "row long, id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a array<int>, b array<int>, times array<long>"
 
 
@@ -46,10 +48,23 @@ class TokenizerPair:
         self.bytes_b = pa.array([bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
                                  for i, piece in ((i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size()))], pa.binary())
 
+        self._sizes_a = pc.binary_length(self.bytes_a).to_numpy().astype(np.int64)
+
     def encode(self, pieces: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """Ids of a space and each piece, in both vocabularies (b adds the space itself)."""
-        a = [e.ids for e in self._a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)]
-        return pa.array(a, pa.list_(pa.int32())), pa.array(self._b.encode(pieces, num_threads=1), pa.list_(pa.int32()))
+        # pieces are encoded together, which is faster, and byte-level tokens are dealt back by their bytes
+        together = [" " + " ".join(pieces[i:i + TOGETHER]) for i in range(0, len(pieces), TOGETHER)]
+        a = np.concatenate([np.array(self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32) for text in together])
+        ends = np.cumsum(pc.binary_length(pa.array(pieces, pa.string())).to_numpy() + 1, dtype=np.int64)
+        bounds = np.searchsorted(np.cumsum(self._sizes_a[a]), ends, "right")
+        b: list[int] = []
+        sizes = [0]
+        for i in range(0, len(pieces), TOGETHER):
+            for ids in self._b.encode(pieces[i:i + TOGETHER], num_threads=1):
+                b += ids
+                sizes.append(len(b))
+        return (pa.ListArray.from_arrays(pa.array(np.concatenate([[0], bounds]), pa.int32()), pa.array(a)),
+                pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(b, pa.int32())))
 
 
 def _spelled(ids: pa.ListArray, spelling: pa.Array, pieces: list[str]) -> np.ndarray:
