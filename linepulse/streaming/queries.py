@@ -68,7 +68,7 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _batch_writer(path: str, partition_by: list[str] | None = None, sort_by: list | None = None):
+def batch_writer(path: str, partition_by: list[str] | None = None, sort_by: list | None = None):
     """foreachBatch writer that stores each micro-batch under batch_id=<n>, overwriting it on replay,
     so a batch re-run after a failure is written once."""
     def write(df: DataFrame, batch_id: int) -> None:
@@ -115,7 +115,7 @@ def start_production_summary(records: DataFrame, out_path: str, checkpoint: str,
     """Running totals per (workstation, product); each trigger writes the updated keys."""
     rows = production_rows(parse_records(deduplicated(records)))
     agg = summarize_production(rows)
-    return (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path))
+    return (agg.writeStream.outputMode("update").foreachBatch(batch_writer(out_path))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -185,5 +185,5 @@ def start_trigger(records: DataFrame, out_path: str, checkpoint: str, trigger: d
     rows = trigger_input(parse_records(deduplicated(records)))
     fires = rows.groupBy("job_order_operation_id").applyInPandasWithState(
         _trigger_state_fn, TRIGGER_SCHEMA, TRIGGER_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (fires.writeStream.outputMode("append").foreachBatch(_batch_writer(out_path))
+    return (fires.writeStream.outputMode("append").foreachBatch(batch_writer(out_path))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
