@@ -12,8 +12,8 @@ import numpy as np
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a process remembers at most, before it starts anew.
-REMEMBERED = 1_500_000
+#: Bytes of words and their ids that a task remembers at most, before it starts anew; and those of a short word.
+REMEMBERED_BYTES, WORD_BYTES = 100_000_000, 220
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,19 +47,21 @@ class _Codes(dict):
 
 
 class WordTokenizer:
-    """A `tokenizers` file whose splits never cross a space, so that repeated words are encoded once."""
+    """A `tokenizers` file whose splits never cross a space, so that repeated words are encoded once.
+
+    Strings of special tokens within a text get the ids of those tokens.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._forget()
+        self.forget()
 
     @classmethod
     def of_process(cls, path: str) -> WordTokenizer:
-        """The tokenizer of this Python process, which keeps its words from one task to the next.
+        """The tokenizer of this Python process, read once; a task that is done should let it `forget` its words.
 
         Task functions are shipped by value, so this module's own variables do not outlive a task.
         """
@@ -69,16 +71,17 @@ class WordTokenizer:
             known[path] = cls(path)
         return known[path]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._codes = _Codes()
-        self._ids, self._first, self._sizes = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64), np.zeros(1 << 20, np.int64)
-        self._held = 0
+        self._ids, self._first, self._sizes = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self._held = self._bytes = 0
 
     def _learn(self, chunks: list[str]) -> None:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         sizes = np.array([len(ids) for ids in encoded], np.int64)
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         codes, held = len(self._codes), self._held + len(ids)
+        self._bytes += WORD_BYTES * len(chunks) + sum(map(len, chunks)) + 4 * len(ids)
         if held > len(self._ids):
             self._ids = np.resize(self._ids, 2 * held)
         if codes > len(self._sizes):
@@ -92,8 +95,8 @@ class WordTokenizer:
         """Ids of each text."""
         if not texts:
             return []
-        if len(self._codes) > REMEMBERED:
-            self._forget()
+        if self._bytes > REMEMBERED_BYTES:
+            self.forget()
         chunks = [text.split(" ") for text in texts]
         counts = np.array([len(c) for c in chunks], np.int64)
         self._codes.new = []

@@ -83,6 +83,41 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, paired):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows)
 
 
+def test_spanning_links_connect_with_one_link_less_than_components():
+    rng = np.random.default_rng(4)
+    for _ in range(30):
+        n, component = 40, rng.integers(0, 12, 40)
+        linked = np.triu(rng.random((n, n)) < 0.03)
+        linked = (linked | linked.T) & (component[:, None] != component[None, :])
+
+        def parts(x, y):
+            name = {c: c for c in component.tolist()}
+            for a, b in zip(component[x].tolist(), component[y].tolist()):
+                old, new = name[a], name[b]
+                name = {c: new if v == old else v for c, v in name.items()}
+            return {frozenset(c for c in name if name[c] == v) for v in name.values()}
+
+        x, y = near.spanning_links(linked, component)
+        assert linked[x, y].all() and parts(x, y) == parts(*np.nonzero(linked))
+        assert len(x) == len(set(component.tolist())) - len(parts(x, y))
+
+
+def test_a_large_group_of_near_copies_gives_few_links(spark, monkeypatch):
+    rng = random.Random(8)
+    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 100)
+    base, found = words(rng, 60), []
+    rows = []
+    for i in range(1_000):
+        text = base.copy()
+        text[rng.randrange(60)] = "".join(rng.choices("xyz", k=8))
+        rows.append((i, " ".join(text), "x"))
+    compare = near._links_in_large_buckets
+    monkeypatch.setattr(near, "_links_in_large_buckets", lambda *args: found.append(compare(*args)) or found[-1])
+    got = near.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 1_000
+    assert found[0].count() < 2_000
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     got = near.near_duplicates(spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string"))

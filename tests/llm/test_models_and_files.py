@@ -96,7 +96,8 @@ def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = {5: "Hello  World it's\n12", 1: None, 3: "", 9: "É á ΣΑΣ Σ." * 3, 7: "tab\tword " * 50}
+    texts = {5: "Hello  World it's\n12", 1: None, 3: "", 9: "É á ΣΑΣ Σ." * 3, 7: "tab\tword " * 50,
+             11: "an <|endoftext|> and<|startoftext|>this", 13: " " * 1_000_000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     files = write_token_files(docs, scratch_path(spark, "tokens"), tokenizer_file("word_bpe_49k.json"))
     start = 0
