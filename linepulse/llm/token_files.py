@@ -64,7 +64,6 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                 if held >= SHARD_TOKENS:
                     held = 0
                     yield close()
-        tokenizer.forget()
         if ids:
             yield close()
 

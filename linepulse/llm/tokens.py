@@ -12,8 +12,8 @@ import numpy as np
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of words and their ids that a task remembers at most, before it starts anew; and those of a short word.
-REMEMBERED_BYTES, WORD_BYTES = 100_000_000, 220
+#: Bytes of words and their ids that a process remembers at most, before it starts anew; and those of a short word.
+REMEMBERED_BYTES, WORD_BYTES = 200_000_000, 220
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,7 +61,7 @@ class WordTokenizer:
 
     @classmethod
     def of_process(cls, path: str) -> WordTokenizer:
-        """The tokenizer of this Python process, read once; a task that is done should let it `forget` its words.
+        """The tokenizer of this Python process, which keeps its words from one task to the next.
 
         Task functions are shipped by value, so this module's own variables do not outlive a task.
         """
