@@ -12,6 +12,8 @@ from linepulse.llm.storage import stored
 #: every target.
 BLOCKS = 10_000
 BLOCKS_PER_SOURCE = 100
+#: A source with fewer blocks than this is a small one, whose target a whole number of blocks would miss by much.
+FEW_BLOCKS = 100
 #: Hash ranges that a source's documents are laid out in, so that no source is ordered in one task.
 LANES = 1024
 
@@ -63,7 +65,8 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
     The whole token count is divided into equal blocks, and sources get integer numbers of blocks by
     `block_quotas`. A source's documents lie one after the other in a seeded random order, up to
     `max_repeats` times over; its quota takes the first blocks of that line, and a document is taken
-    whenever its middle lies in a taken block. So a source misses its target by at most half a block and
+    whenever its middle lies in a taken block. A source of fewer than FEW_BLOCKS blocks is finished by
+    documents instead, so that no small source goes without. So a source misses its target by at most half a block and
     half a document, and no document is taken more than `max_repeats` times.
 
     Returns (id, source, size, source_size, target, repeats, taken), one row per input row; taken =
@@ -86,7 +89,8 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
         .join(targets.join(quotas.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
               .withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .select("source", "lane", "lane_start", "source_size", "target",
-                (F.coalesce("quota", F.lit(0)) * (F.lit(float(total or 0)) / blocks)).alias("quota_tokens"))
+                F.when(F.coalesce("quota", F.lit(0)) < FEW_BLOCKS, F.col("target"))
+                .otherwise(F.col("quota") * (F.lit(float(total or 0)) / blocks)).alias("quota_tokens"))
     )
     inside = Window.partitionBy("source", "lane").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size").rowsBetween(
         Window.unboundedPreceding, -1)

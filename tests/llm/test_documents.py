@@ -172,6 +172,17 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_from_a_source_far_smaller_than_a_block(spark):
+    rows = [(i, "large", 1_000_000) for i in range(1000)] + [(2000 + i, "small", 100) for i in range(100)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    taken = Counter()
+    for r in got:
+        taken[r.source] += r.taken
+    target = {r.source: r.target for r in got}
+    assert target["small"] == 30_000 and abs(taken["small"] - 30_000) <= 100
+    assert abs(taken["large"] - target["large"]) <= 1_000_000
+
+
 def test_pack_lengths_places_every_piece_once():
     rng = random.Random(5)
     for _ in range(500):
