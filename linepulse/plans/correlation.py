@@ -98,7 +98,7 @@ def matrix_change(spark: SparkSession, base: str) -> DataFrame:
     days = cells.select(*WS_STOCK, F.col("_day").alias("snapshot_day")).distinct()
     snap = (cells.join(days, WS_STOCK).filter(F.col("_day") <= F.col("snapshot_day")).drop("_day"))
     keys = [*WS_STOCK, "snapshot_day"]
-    mats = spearman_matrix(snap, keys)
+    mats = spearman_matrix(snap, keys).withColumns({c: F.coalesce(c, F.lit(UNNAMED)) for c in ("sensor_a", "sensor_b")})
     sets = mats.groupBy(*keys).agg(F.array_sort(F.collect_set("sensor_a")).alias("_set"))
     order = Window.partitionBy(*WS_STOCK).orderBy("snapshot_day")
     chain = (days.join(sets, keys, "left")

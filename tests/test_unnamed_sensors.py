@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from linepulse.operators.correlation import spearman_matrix
+from linepulse.operators.correlation import fill_one_step, spearman_matrix
 from linepulse.operators.series import resample_last
-from linepulse.plans import anomaly
+from linepulse.plans import anomaly, correlation
 from linepulse.sinks.writers import matrix_maps
 
 START = dt.datetime(2026, 1, 1)
@@ -34,3 +35,22 @@ def test_matrix_pairs_unnamed_sensor(spark):
 
 def test_envelope_counts_unnamed_sensors_without_mapping_them(spark, sf0001):
     assert None not in anomaly.sensor_envelope(spark, sf0001).first().sensor_values
+
+
+def test_one_step_fill_of_an_unnamed_sensor_adds_no_times(spark):
+    rows = [(1, START + dt.timedelta(hours=i), name, value) for i, value in enumerate([1.0, 5.0, None, 2.0]) for name in (None, "a")]
+    filled = fill_one_step(spark.createDataFrame(rows, "ws int, measurement_date timestamp, sensor string, value double"), ["ws"])
+    assert sorted(r.value for r in filled.filter("sensor is null").collect()) == [1.0, 2.0, 5.0, 5.0]
+    assert {(r.sensor_a, r.sensor_b): r.n_pairs for r in spearman_matrix(filled, ["ws"]).collect()} == {
+        (a, b): 4 for a in (None, "a") for b in (None, "a")}
+
+
+def test_matrix_change_is_the_same_without_a_name(spark, sf0001, tmp_path):
+    readings = spark.read.parquet(f"{sf0001}/sensor_readings.parquet").filter("equipment_name is not null")
+    name = readings.groupBy("equipment_name").count().orderBy(F.desc("count")).first()[0]
+    renamed = readings.withColumn("equipment_name", F.nullif("equipment_name", F.lit(name)))
+    got = []
+    for folder, table in (("named", readings), ("unnamed", renamed)):
+        table.write.parquet(str(tmp_path / folder / "sensor_readings.parquet"))
+        got.append({r[:3]: r.distance for r in correlation.matrix_change(spark, str(tmp_path / folder)).collect()})
+    assert got[0] == pytest.approx(got[1]) and any(v for v in got[0].values())
