@@ -13,7 +13,8 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->", "")
     text = F.regexp_replace(text, r"(?i)<(/?(p|div|li|ul|ol|h[1-6]|tr|table|nav|article|section|header|footer|title)|br)\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
-    return F.btrim(F.regexp_replace(text, r"[ \t\r]*\n\s*", "\n"), F.lit("\n "))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def drop_site_boilerplate(pages: DataFrame, host: str = "host", text: str = "text", max_ratio: float = 0.05,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import itertools
 import os
+import re
 import sys
 import types
 
@@ -21,18 +22,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Texts that may hold a special token, or blanks too long for the fast encoder.
+UNUSUAL = re.compile(r"<\||\s{200}")
+
+
 class ByteTokenizer:
-    """Byte-level BPE from a file of merge ranks; special strings in a text are ordinary text."""
+    """Byte-level BPE from a file of merge ranks, with a `tokenizers` file of the same name beside it (.json).
+
+    Ordinary texts go through the ranks, which is several times faster. The `tokenizers` file encodes those
+    that may hold a special token, whose strings get that token's id, and those with very long blanks.
+    """
 
     def __init__(self, path: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._library = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self._encoding.encode_ordinary(text), np.uint32) for text in texts]
+        return [np.array(self._library.encode(text, add_special_tokens=False).ids if UNUSUAL.search(text)
+                         else self._encoding.encode_ordinary(text), np.uint32) for text in texts]
 
 
 class _Codes(dict):

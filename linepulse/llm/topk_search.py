@@ -34,7 +34,7 @@ def sliced_scores(slices: np.ndarray, low: int, n_rows: int, queries: np.ndarray
     kind = np.float32 if weight < 1 << 24 else np.float64
     if weight >= 1 << 53:
         raise OverflowError("query values are too large for exact sums")
-    scores = np.zeros((len(queries), n_rows), np.int64 if float(weight) * 2.0 ** len(slices) >= 1 << 31 else np.int32)
+    scores = np.zeros((len(queries), n_rows), np.int64 if float(weight) * (2.0 ** len(slices) + abs(low)) >= 1 << 31 else np.int32)
     asked = queries.astype(kind)
     for bitmap in slices:
         scores *= 2

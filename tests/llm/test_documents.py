@@ -19,7 +19,7 @@ from linepulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from linepulse.llm.line_dedup import drop_site_boilerplate, html_lines
 from linepulse.llm.packing import pack_lengths, pack_pieces, token_pieces
 from linepulse.llm.source_mix import mix_sources, mixed_documents
-from linepulse.llm.tokens import tokenizer_file
+from linepulse.llm.tokens import ByteTokenizer, tokenizer_file
 
 DOCS = "doc_id long, text string, keep_id string"
 
@@ -145,6 +145,8 @@ def test_site_boilerplate(spark):
     assert got[9].text == "menu\nbody" and got[10].text is None and got[10].n_lines == 0
     page = "<html><script>var a='</p>';</script><div>One <b>two</b></div><p>three<br>four</p><!-- x --></html>"
     assert spark.range(1).select(html_lines(F.lit(page))).first()[0] == "One two\nthree\nfour"
+    blanks = spark.createDataFrame([("a" + " " * 300_000 + "b" + "\t \n" * 50_000 + " c ",), (None,)], "html string")
+    assert [r[0] for r in blanks.select(html_lines(F.col("html"))).collect()] == ["a" + " " * 300_000 + "b\nc", None]
 
 
 def test_rotating_boilerplate_of_a_large_site(spark):
@@ -207,7 +209,7 @@ def test_token_pieces_match_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["Hello  world\n\n it's 12", "", None, "é" * 9, "a b " * 60, " \t ", "x" * 5000]
+    texts = ["Hello  world\n\n it's 12", "", None, "é" * 9, "a b " * 60, " \t ", "x" * 5000, "an <|endoftext|> inside <|other|>", "a" + " " * 3000 + "b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     packed = pack_pieces(token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), size=32), size=32).collect()
     for i, text in enumerate(texts):
@@ -217,6 +219,10 @@ def test_token_pieces_match_the_tokenizers_library(spark):
         assert all(p.length == 32 for p in pieces[1:]) and [p.start for p in pieces[1:]] == [sum(q.length for q in pieces[:k]) for k in range(1, len(pieces))]
 
 
+def test_a_million_blanks_are_encoded():
+    assert len(ByteTokenizer(tokenizer_file("byte_bpe_50k.tiktoken")).encode([" " * 1_000_000])[0]) == 1_000_000
+
+
 def test_training_sequences_hold_the_tokens_of_every_document(spark):
     from tokenizers import Tokenizer
 

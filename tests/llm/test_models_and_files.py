@@ -15,7 +15,7 @@ from linepulse.llm.quality import fit_quality_model, score_quality
 from linepulse.llm.queries import URL_RULES, document_quality
 from linepulse.llm.token_files import read_token_files, write_token_files
 from linepulse.llm.tokens import tokenizer_file
-from linepulse.llm.topk_search import top_products
+from linepulse.llm.topk_search import bit_slices, sliced_scores, top_products
 from linepulse.llm.url_filter import fit_url_model, judge_urls
 from linepulse.llm.warc import normalise_archives, read_archives, warc_records, write_monolithic
 from linepulse.llm.wavelet import WaveletMatrix
@@ -73,6 +73,12 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_scores_of_large_negative_vectors():
+    values = np.full((3, 1000), -3200)
+    slices, low = bit_slices(values)
+    assert (sliced_scores(slices, low, 3, values) == 10_240_000_000).all()
+
+
 def test_top_products_of_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "ROWS", 4)
     rows = [(0, [3.0, 1.0])] * 9 + [(1, [2.0, 0.0])] * 2 + [(i, [1.0 / i, 1.0]) for i in range(2, 8)]
