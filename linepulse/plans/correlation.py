@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.operators.correlation import UNNAMED, fill_one_step, fisher_mean, spearman_matrix
-from linepulse.operators.readings import is_production, sensor_name, stock_clean
+from linepulse.operators.readings import is_production, stock_clean
 from linepulse.plans.common import current, production_cells
 
 WS_STOCK = ["work_station_id", "stock_no"]

@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linepulse.plans import batching
-from linepulse.plans.messages import parsed_distinct
 from linepulse.streaming.queries import file_records, run_available
 from linepulse.streaming.sessions import latest_assignment, number_sessions, session_input, start_batch_assignment
 from tests.compare import rows
