@@ -1,20 +1,17 @@
-"""Writers for job results: readings tables, by-workstation layout, nested-map result tables,
-report tables per granularity, archives, CSV exports, back-load side outputs and model metrics."""
+"""Writers of result tables, files and archives."""
 
+from linepulse.sinks.results import read_rows, replace_rows
 from linepulse.sinks.writers import (
     export_csv,
+    importance_maps,
     matrix_maps,
+    prediction_maps,
     run_csv_backload,
     save_lag_models,
-    write_anomaly_details,
     write_archive,
     write_by_workstation,
-    write_importance_maps,
-    write_prediction_maps,
     write_reports,
-    write_summary,
 )
 
-__all__ = ["export_csv", "matrix_maps", "run_csv_backload", "save_lag_models", "write_anomaly_details",
-           "write_archive", "write_by_workstation", "write_importance_maps", "write_prediction_maps",
-           "write_reports", "write_summary"]
+__all__ = ["export_csv", "importance_maps", "matrix_maps", "prediction_maps", "read_rows", "replace_rows", "run_csv_backload",
+           "save_lag_models", "write_archive", "write_by_workstation", "write_reports"]

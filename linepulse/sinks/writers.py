@@ -27,32 +27,19 @@ def matrix_maps(matrix: DataFrame, keys: list[str]) -> DataFrame:
     return inner.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("sensor_a", "row"))).alias("matrix"))
 
 
-def write_summary(df: DataFrame, keys: list[str], path: str) -> None:
-    """Nested-map result table keyed by `keys` (overwrites the folder)."""
-    df.repartition(*keys).write.mode("overwrite").parquet(path)
-
-
-def write_importance_maps(importance: DataFrame, keys: list[str], path: str) -> None:
+def importance_maps(importance: DataFrame, keys: list[str]) -> DataFrame:
     """Importance rows -> {side: {feature: weight}} per key."""
     inner = (importance.groupBy(*keys, "side")
              .agg(F.map_from_entries(F.collect_list(F.struct("feature", sink_safe(F.col("weight"))))).alias("w")))
-    inner.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("side", "w"))).alias("importance")) \
-        .write.mode("overwrite").parquet(path)
+    return inner.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("side", "w"))).alias("importance"))
 
 
-def write_prediction_maps(pred: DataFrame, keys: list[str], path: str) -> None:
-    """Prediction rows -> {sensor: {actual, predicted, mean}} per key."""
+def prediction_maps(pred: DataFrame, keys: list[str]) -> DataFrame:
+    """Prediction rows -> {sensor: {actual, predicted, mean}} per key; unnamed sensors are left out, as in matrices."""
     vals = F.create_map(F.lit("actual"), sink_safe(F.col("actual")), F.lit("predicted"), sink_safe(F.col("predicted")),
-                        F.lit("mean"), sink_safe(F.col("smoothed")))
-    pred.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("sensor", vals))).alias("payload")) \
-        .write.mode("overwrite").parquet(path)
-
-
-def write_anomaly_details(rows: DataFrame, path: str) -> None:
-    """Anomaly detail rows partitioned by year-month and date."""
-    t = F.col("measurement_date")
-    (rows.withColumn("year_month", F.date_format(t, "yyyy-MM")).withColumn("partition_date", F.to_date(t))
-     .write.mode("overwrite").partitionBy("year_month", "partition_date").parquet(path))
+                        F.lit("mean"), F.when(F.col("smoothed").isNotNull(), sink_safe(F.col("smoothed"))))
+    return (pred.filter(F.col("sensor").isNotNull()).groupBy(*keys)
+            .agg(F.map_from_entries(F.collect_list(F.struct("sensor", vals))).alias("payload")))
 
 
 def write_reports(report: DataFrame, path: str) -> None:
