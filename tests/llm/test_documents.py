@@ -83,6 +83,30 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, paired):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows)
 
 
+def test_similar_sets_share_two_signatures_of_a_tier():
+    rng = np.random.default_rng(5)
+    for n in (24, 25, 60, 300):
+        for _ in range(40):
+            both = rng.integers(0, 1 << 63, n, np.uint64)
+            other = np.concatenate([both[n // 7:], rng.integers(0, 1 << 63, n // 7, np.uint64)])
+            sets = [np.unique(both), np.unique(other)]
+            signatures, owner = near.partition_signatures(np.concatenate(sets), np.array([len(s) for s in sets]), np.unique(both[:n // 2]))
+            shared = np.intersect1d(signatures[owner == 0], signatures[owner == 1])
+            assert np.bincount((shared & near.TIER).astype(int)).max() >= 2
+
+
+def test_only_texts_of_possible_pairs_are_moved(spark, monkeypatch):
+    rng, moved = random.Random(9), []
+    passage = words(rng, 12)
+    rows = [(i, " ".join(words(rng, 40) + passage), "x") for i in range(60)]
+    rows += [(60 + i, rows[i][1] + " end", "x") for i in range(3)]
+    rows_of = near._rows_of
+    monkeypatch.setattr(near, "_rows_of", lambda ids, docs: moved.append(rows_of(ids, docs)) or moved[-1])
+    got = near.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got if r.component_id != r.doc_id} == {60: 0, 61: 1, 62: 2}
+    assert max(found.count() for found in moved if "text" in found.columns) < 20
+
+
 def test_spanning_links_connect_with_one_link_less_than_components():
     rng = np.random.default_rng(4)
     for _ in range(30):
