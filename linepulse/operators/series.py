@@ -120,18 +120,22 @@ def linear_weighted_mean(values: Column) -> Column:
 
 
 def binned_mode(values: Column, width: float = 0.1) -> Column:
-    """Upper edge of the first most populated bin of `width`, bins counted from the minimum."""
-    lo = F.array_min(values)
-    hi = F.array_max(values)
+    """Upper edge of the first most populated bin of `width`, bins counted from the minimum.
+
+    In sorted values each bin is one run, so a single pass finds the longest. Whatever all steps need is
+    carried along, as Spark would work out an outer expression again at every step."""
+    lo, hi = F.array_min(values), F.array_max(values)
     last_bin = F.greatest(F.ceil((hi + F.lit(width) - lo) / F.lit(width)) - 2, F.lit(0)).cast("long")
-    bins = F.transform(values, lambda x: F.least(F.floor((x - lo) / F.lit(width)).cast("long"), last_bin))
-    uniq = F.array_sort(F.array_distinct(bins))
-    best = F.aggregate(
-        uniq, F.struct(F.lit(-1).cast("long").alias("b"), F.lit(0).alias("c")),
-        lambda acc, b: F.when(F.size(F.filter(bins, lambda z: z == b)) > acc["c"],
-                              F.struct(b.alias("b"), F.size(F.filter(bins, lambda z: z == b)).alias("c")))
-        .otherwise(acc))
-    return F.when(F.size(values) > 0, lo + (best["b"] + 1) * F.lit(width))
+    no_bin, none = F.lit(-1).cast("long"), F.lit(0)
+    start = F.struct(lo.alias("lo"), last_bin.alias("last"), no_bin.alias("bin"), none.alias("run"), no_bin.alias("best"), none.alias("most"))
+
+    def step(acc: Column, x: Column) -> Column:
+        place = F.least(F.floor((x - acc["lo"]) / F.lit(width)).cast("long"), acc["last"])
+        run = F.when(place == acc["bin"], acc["run"] + 1).otherwise(F.lit(1))
+        return F.struct(acc["lo"].alias("lo"), acc["last"].alias("last"), place.alias("bin"), run.alias("run"),
+                        F.when(run > acc["most"], place).otherwise(acc["best"]).alias("best"), F.greatest(run, acc["most"]).alias("most"))
+
+    return F.when(F.size(values) > 0, F.aggregate(F.sort_array(values), start, step, lambda acc: acc["lo"] + (acc["best"] + 1) * F.lit(width)))
 
 
 def lowess_at_last(ys: Column, frac: float = 0.25) -> Column:
