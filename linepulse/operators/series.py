@@ -100,11 +100,10 @@ def _merged(a: Column, b: Column) -> Column:
 
 
 def trimmed_mean(values: Column, share: float = 0.2) -> Column:
-    """Mean after dropping floor(share * n) values from each end of the sorted array."""
-    sorted_v = F.array_sort(values)
-    n = F.size(sorted_v)
+    """Mean after dropping floor(share * n) values from each end of the sorted array (no nulls)."""
+    n = F.size(values)
     k = F.floor(n * F.lit(share)).cast("int")
-    kept = F.slice(sorted_v, k + 1, n - 2 * k)
+    kept = F.slice(F.sort_array(values), k + 1, n - 2 * k)
     total = F.aggregate(kept, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(n - 2 * k > 0, total / (n - 2 * k))
 
