@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linepulse.operators.correlation import UNNAMED, fill_one_step, fisher_mean, spearman_matrix
 from linepulse.operators.readings import is_production, stock_clean
 from linepulse.plans.common import current, production_cells
+from linepulse.session import materialize
 
 WS_STOCK = ["work_station_id", "stock_no"]
 PID = ["job_order_operation_id"]
@@ -39,7 +40,7 @@ def fisher_mean_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_correlations(spark: SparkSession, base: str) -> DataFrame:
     """The newest three job-operation matrices of each product, newest first."""
-    cur = current(spark, base).filter(F.col("job_order_operation_id").isNotNull())
+    cur = current(spark, base, [*PID, "measurement_date", "produced_stock_no"]).filter(F.col("job_order_operation_id").isNotNull())
     latest = F.max_by(F.struct(stock_clean().alias("stock_no")),
                       F.struct("measurement_date", "unique_code"))
     per_pid = (cur.groupBy("job_order_operation_id")
@@ -94,11 +95,11 @@ def matrix_change(spark: SparkSession, base: str) -> DataFrame:
     One row per (workstation, product, day with readings); null on the first day, when either day
     has no matrix, or when the sensor sets differ.
     """
-    cells = ws_stock_cells(spark, base).withColumn("_day", F.to_date("measurement_date"))
-    days = cells.select(*WS_STOCK, F.col("_day").alias("snapshot_day")).distinct()
-    snap = (cells.join(days, WS_STOCK).filter(F.col("_day") <= F.col("snapshot_day")).drop("_day"))
+    cells = materialize(ws_stock_cells(spark, base).withColumn("snapshot_day", F.to_date("measurement_date")))
+    days = cells.select(*WS_STOCK, "snapshot_day").distinct()
     keys = [*WS_STOCK, "snapshot_day"]
-    mats = spearman_matrix(snap, keys).withColumns({c: F.coalesce(c, F.lit(UNNAMED)) for c in ("sensor_a", "sensor_b")})
+    mats = materialize(spearman_matrix(cells, WS_STOCK, upto="snapshot_day")
+                       .withColumns({c: F.coalesce(c, F.lit(UNNAMED)) for c in ("sensor_a", "sensor_b")}))
     sets = mats.groupBy(*keys).agg(F.array_sort(F.collect_set("sensor_a")).alias("_set"))
     order = Window.partitionBy(*WS_STOCK).orderBy("snapshot_day")
     chain = (days.join(sets, keys, "left")
