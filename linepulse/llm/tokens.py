@@ -8,6 +8,7 @@ import os
 import re
 import sys
 import types
+import unicodedata
 
 import numpy as np
 
@@ -15,6 +16,18 @@ import numpy as np
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of words and their ids that a process remembers at most, before it starts anew; and those of a short word.
 REMEMBERED_BYTES, WORD_BYTES = 200_000_000, 220
+#: Characters of which the word vocabulary's cuts are known: blanks, letters, digits, apostrophes and other signs.
+BLANKS, LETTERS, DIGITS, APOSTROPHE = "\n ", *("".join(c for c in map(chr, range(256)) if unicodedata.category(c)[0] == x) for x in "LN"), "'"
+SIGNS = "".join(c for c in map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x100)]) if c not in LETTERS + DIGITS + APOSTROPHE)
+UNKNOWN = re.compile(f"[^{re.escape(BLANKS + LETTERS + DIGITS + APOSTROPHE + SIGNS)}]")
+#: A piece that the vocabulary does not cut further; and how many of them the library encodes as one text.
+PIECE, JOINED = re.compile("[{0}]+|[{1}]|[{2}]+".format(*map(re.escape, (LETTERS.lower(), DIGITS, SIGNS)))), 500
+_KIND = np.zeros(256, np.uint8)
+for _kind, _characters in enumerate((BLANKS, LETTERS, DIGITS, APOSTROPHE, SIGNS)):
+    _KIND[list(_characters.encode("latin-1"))] = _kind
+#: Whether a piece ends between two kinds of characters. What stands beside an apostrophe stays with it.
+_CUT = np.array([[0, 0, 0, 0, 0], [0, 0, 1, 0, 1], [0, 1, 1, 0, 1], [0, 0, 0, 0, 0], [0, 1, 1, 0, 0]], bool).ravel()
+_FOLDED = "".join(map(chr, range(256))).lower().replace("\n", " ").encode("latin-1")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,10 +72,26 @@ class _Codes(dict):
         return code
 
 
+def cut_pieces(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """Lower-case pieces of texts of known characters, cut where the word vocabulary cuts; and how many each text has."""
+    if not texts:
+        return [], np.zeros(0, np.int64)
+    data = np.frombuffer(" ".join(texts).encode("latin-1"), np.uint8)
+    kind = _KIND[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = _CUT[5 * kind[:-1] + kind[1:]]
+    blanks = np.concatenate([[0], np.cumsum((kind == 0) | cut[:-1])])
+    ends = np.cumsum([len(text) + 1 for text in texts]) - 1
+    pieces = np.insert(data, np.flatnonzero(cut), 32).tobytes().translate(_FOLDED).decode("latin-1").split(" ")
+    return pieces, np.diff(blanks[ends] + 1, prepend=0)
+
+
 class WordTokenizer:
-    """A `tokenizers` file whose splits never cross a space, so that repeated words are encoded once.
+    """The `tokenizers` file of the word vocabulary, whose splits never cross a space: repeated words are encoded once.
 
-    Strings of special tokens within a text get the ids of those tokens.
+    Most new words are known ones in another case or with other signs around them. So texts of known characters
+    are cut into the vocabulary's own pieces, of which far fewer are new. Strings of special tokens within a text
+    get the ids of those tokens.
     """
 
     def __init__(self, path: str):
@@ -70,6 +99,9 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a piece
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     @classmethod
@@ -89,10 +121,21 @@ class WordTokenizer:
         self._ids, self._first, self._sizes = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self._held = self._bytes = 0
 
-    def _learn(self, chunks: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and how many each has."""
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.array([len(ids) for ids in encoded], np.int64)
-        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+    def _learn(self, chunks: list[str]) -> None:
+        whole = np.array([PIECE.fullmatch(chunk) is not None for chunk in chunks], bool)
+        pieces, others = list(itertools.compress(chunks, whole)), list(itertools.compress(chunks, ~whole))
+        piece_ids, _ = self._library([" ".join(pieces[i:i + JOINED]) for i in range(0, len(pieces), JOINED)])
+        other_ids, other_sizes = self._library(others)
+        sizes = np.zeros(len(chunks), np.int64)
+        sizes[whole], sizes[~whole] = np.diff(np.flatnonzero(self._last[piece_ids]), prepend=-1), other_sizes
+        ids, of_piece = np.zeros(int(sizes.sum()), np.uint32), np.repeat(whole, sizes)
+        ids[of_piece], ids[~of_piece] = piece_ids, other_ids
         codes, held = len(self._codes), self._held + len(ids)
         self._bytes += WORD_BYTES * len(chunks) + sum(map(len, chunks)) + 4 * len(ids)
         if held > len(self._ids):
@@ -106,14 +149,20 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        if not texts:
-            return []
         if self._bytes > REMEMBERED_BYTES:
             self.forget()
-        chunks = [text.split(" ") for text in texts]
-        counts = np.array([len(c) for c in chunks], np.int64)
+        known = ["<|" not in text and not UNKNOWN.search(text) for text in texts]
+        cut = iter(self._encode(*cut_pieces([text for text, is_known in zip(texts, known) if is_known])))
+        words = [text.split(" ") for text, is_known in zip(texts, known) if not is_known]
+        uncut = iter(self._encode(list(itertools.chain.from_iterable(words)), np.array([len(w) for w in words], np.int64)))
+        return [next(cut if is_known else uncut) for is_known in known]
+
+    def _encode(self, chunks: list[str], counts: np.ndarray) -> list[np.ndarray]:
+        """Ids of texts of so many chunks each."""
+        if not len(counts):
+            return []
         self._codes.new = []
-        codes = np.fromiter(map(self._codes.__getitem__, itertools.chain.from_iterable(chunks)), np.int64, int(counts.sum()))
+        codes = np.fromiter(map(self._codes.__getitem__, chunks), np.int64, len(chunks))
         if self._codes.new:
             self._learn(self._codes.new)
         length = self._sizes[codes]

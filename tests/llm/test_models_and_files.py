@@ -14,7 +14,7 @@ from linepulse.llm import topk_search
 from linepulse.llm.quality import fit_quality_model, score_quality
 from linepulse.llm.queries import URL_RULES, document_quality
 from linepulse.llm.token_files import read_token_files, write_token_files
-from linepulse.llm.tokens import tokenizer_file
+from linepulse.llm.tokens import WordTokenizer, tokenizer_file
 from linepulse.llm.topk_search import bit_slices, sliced_scores, top_products
 from linepulse.llm.url_filter import fit_url_model, judge_urls
 from linepulse.llm.warc import normalise_archives, read_archives, warc_records, write_monolithic
@@ -113,6 +113,20 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_words_in_other_case_or_beside_other_signs_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    words, signs = ("anker", "Évora", "STRASSE", "straße"), (".", ",", "!!", "\nand", "12")
+    texts = [" ".join(word + sign for word in words for sign in signs), "", "it's 'RE-read' x.'s 1½²a\xa0b", "ΣΑΣ e\u0301 <|endoftext|>Anker."]
+    tokenizer, library = WordTokenizer(path), Tokenizer.from_file(path)
+    encoded: list[str] = []
+    whole, tokenizer._library = tokenizer._library, lambda texts: encoded.extend(texts) or whole(texts)
+    assert len(tokenizer.encode(texts[:1])) == 1
+    assert sorted(" ".join(encoded).split()) == sorted([*map(str.lower, words), ".", ",", "!!", "and", "1", "2"])
+    assert [ids.tolist() for ids in tokenizer.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_archives_round_trip(spark):
     long = "<p>\r\n\r\nWARC/1.1\r\n\r\n</p>é" * 60
     rows = [(1, "http://a/ b\r\nX: 1", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long + "!")]
