@@ -32,6 +32,19 @@ def test_current_readings_hold_the_named_columns_only(spark, base):
     assert set(current(spark, base, ["good"]).columns) == {"unique_code", "inserted_at", "good"}
 
 
+@pytest.mark.parametrize("upto, tasks", [(None, 5), ("half", 7)])
+def test_more_rows_of_sensor_pairs_are_ranked_in_more_tasks(spark, base, monkeypatch, upto, tasks):
+    """12 rows of one pair, or 6 + 12 where the first half has its own matrix, at 3 rows a task."""
+    dealt = []
+    rank = correlation.with_average_rank
+    monkeypatch.setattr(correlation, "TASK_ROWS", 3, raising=False)
+    monkeypatch.setattr(correlation, "with_average_rank", lambda df, *rest: dealt.append(df.rdd.getNumPartitions()) or rank(df, *rest))
+    cells = current(spark, base).select("work_station_id", "measurement_date", F.col("equipment_name").alias("sensor"), F.col("counter_reading").alias("value"),
+                                        (F.minute("measurement_date") >= 6).alias("half"))
+    correlation.spearman_matrix(cells, ["work_station_id"], upto=upto)
+    assert dealt[0] == tasks
+
+
 def test_rows_of_sensor_pairs_hold_no_names_or_times(spark, base, monkeypatch):
     ranked = []
     rank = correlation.with_average_rank
